@@ -7,11 +7,17 @@ results read back from what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.plans import keywords, lists, portfolio, quality, reports, search, stats
+from reelcat.plans import (day, execs, keywords, lists, movies, nested, payroll, portfolio, quality,
+                           reports, search, sql_functions, starplays, stars, stats)
 from reelcat.plans.search import MovieSearch
-from reelcat.sources.catalog import load_catalog
+from reelcat.session import work_folder
+from reelcat.sources import jdbc, schemas, snapshot, store
+from reelcat.sources.catalog import load_catalog, read_batch, table_path
+from reelcat.streaming import feeds
 
 #: Seed of the random draws when a caller gives none.
 DEFAULT_SEED = 20260101
@@ -156,3 +162,219 @@ def star_filmography(spark: SparkSession, folder: str) -> DataFrame:
 
 def movie_cast_lists(spark: SparkSession, folder: str) -> DataFrame:
     return lists.movie_cast_lists(load_catalog(spark, folder))
+
+
+# ---------------------------------------------------------------- changes --
+
+#: Batch time of the change jobs when a caller gives none.
+DEFAULT_NOW = dt.datetime(2026, 12, 31, 0, 0, 0)
+
+
+def _out(spark: SparkSession, job: str, *parts) -> str:
+    return work_folder(spark, job, day.run_id(*parts))
+
+
+def build_studio_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Build and write the nested studio table (a rerun writes a new version
+    that replaces the previous one)."""
+    built = nested.build_studio_info(load_catalog(spark, folder), seed)
+    return store.replace_table(built, f"{_out(spark, 'studioinfo', folder)}/studioinfo",
+                               schemas.STUDIOINFO)
+
+
+def build_exec_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Build and write the nested executive table."""
+    built = nested.build_exec_info(load_catalog(spark, folder), seed)
+    return store.replace_table(built, f"{_out(spark, 'movieexecinfo', folder)}/movieexecinfo",
+                               schemas.MOVIEEXECINFO)
+
+
+def insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                 seed: int = DEFAULT_SEED) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    table = stars.insert_stars(cat.moviestar, read_batch(spark, folder, "star_batch"), now, seed)
+    return store.replace_table(table, f"{_out(spark, 'insert_stars', folder, now, seed)}/moviestar")
+
+
+def insert_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    table = movies.insert_movies(cat, read_batch(spark, folder, "movie_changes"), seed)
+    return store.replace_table(table, f"{_out(spark, 'insert_movies', folder, seed)}/movie")
+
+
+def update_execs(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Apply the executive updates; writes movieexec and the studio table with
+    promoted presidents; returns movieexec with promoted_studio."""
+    cat = load_catalog(spark, folder)
+    new_execs, new_studio = execs.update_execs(cat, read_batch(spark, folder, "exec_changes"), seed)
+    root = _out(spark, "update_execs", folder, seed)
+    store.replace_table(new_studio, f"{root}/studio", schemas.STUDIO)
+    return store.replace_table(new_execs, f"{root}/movieexec")
+
+
+def promotion_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    return execs.promotion_candidates(load_catalog(spark, folder),
+                                      read_batch(spark, folder, "exec_changes"))
+
+
+def apply_checked_exec_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return execs.check_exec_changes(load_catalog(spark, folder).movieexec,
+                                    read_batch(spark, folder, "exec_changes"))
+
+
+def insert_starplays(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                     seed: int = DEFAULT_SEED) -> DataFrame:
+    """Insert the credit batch through the star-plays rules; writes movie,
+    moviestar and starsin; returns one row per added row."""
+    cat = load_catalog(spark, folder)
+    added_movies, added_stars, added_credits, report = starplays.insert_starplays(
+        cat, read_batch(spark, folder, "credit_batch"), now, seed)
+    root = _out(spark, "insert_starplays", folder, now, seed)
+    store.replace_table(cat.movie.unionByName(added_movies.select(*movies.MOVIE_COLUMNS)),
+                        f"{root}/movie", schemas.MOVIE)
+    store.replace_table(cat.moviestar.unionByName(added_stars.select(*stars.STAR_COLUMNS)),
+                        f"{root}/moviestar", schemas.MOVIESTAR)
+    store.replace_table(cat.starsin.unionByName(added_credits.select(*starplays.CREDIT_COLUMNS)),
+                        f"{root}/starsin", schemas.STARSIN)
+    return store.replace_table(report, f"{root}/report")
+
+
+def manage_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Apply the movie form actions; writes the new movie table; returns the
+    outcome of every action."""
+    cat = load_catalog(spark, folder)
+    table, outcomes = movies.manage_movies(cat, read_batch(spark, folder, "movie_changes"), seed)
+    root = _out(spark, "manage_movies", folder, seed)
+    store.replace_table(table, f"{root}/movie", schemas.MOVIE)
+    return store.replace_table(outcomes, f"{root}/outcomes")
+
+
+def apply_checked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    table, outcomes = movies.apply_checked_movies(cat, read_batch(spark, folder, "movie_changes"))
+    root = _out(spark, "apply_checked_movies", folder)
+    store.replace_table(table, f"{root}/movie", schemas.MOVIE)
+    return store.replace_table(outcomes, f"{root}/outcomes")
+
+
+def apply_checked_stars(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    table, outcomes = stars.apply_checked_stars(cat.moviestar, read_batch(spark, folder, "star_batch"))
+    root = _out(spark, "apply_checked_stars", folder)
+    store.replace_table(table, f"{root}/moviestar", schemas.MOVIESTAR)
+    return store.replace_table(outcomes, f"{root}/outcomes")
+
+
+def apply_checked_credits(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    table, outcomes = starplays.apply_checked_credits(cat, read_batch(spark, folder, "credit_batch"))
+    root = _out(spark, "apply_checked_credits", folder)
+    store.replace_table(table, f"{root}/starsin", schemas.STARSIN)
+    return store.replace_table(outcomes, f"{root}/outcomes")
+
+
+def catalog_change_day(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                       seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run the day's changes as a restartable pipeline and report table sizes."""
+    cat = load_catalog(spark, folder)
+    batches = {b: read_batch(spark, folder, b)
+               for b in ("exec_changes", "movie_changes", "star_batch", "credit_batch")}
+    final = day.run_change_day(spark, cat, batches, _out(spark, "catalog_change_day", folder, now, seed),
+                               now, seed)
+    return day.table_sizes(final)
+
+
+def nested_info_refresh(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run the day's changes, then rebuild both nested tables from the
+    changed catalog; reports rows and nested entries per table."""
+    cat = load_catalog(spark, folder)
+    batches = {b: read_batch(spark, folder, b)
+               for b in ("exec_changes", "movie_changes", "star_batch", "credit_batch")}
+    root = _out(spark, "catalog_change_day", folder, now, seed)
+    final = day.run_change_day(spark, cat, batches, root, now, seed)
+    return day.refresh_nested(spark, final, f"{root}/nested", seed)
+
+
+def stream_insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                        seed: int = DEFAULT_SEED, source: str | None = None,
+                        sink: str | None = None) -> DataFrame:
+    """Apply the new-star feed (by default the star_batch table) as a stream."""
+    src = source or table_path(folder, "star_batch")
+    out = sink or _out(spark, "stream_insert_stars", folder, src, now, seed)
+    return feeds.apply_star_feed(spark, load_catalog(spark, folder).moviestar, src, out, now, seed)
+
+
+def stream_insert_starplays(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                            seed: int = DEFAULT_SEED, source: str | None = None,
+                            sink: str | None = None) -> DataFrame:
+    """Apply the credit feed (by default the credit_batch table) as a stream."""
+    src = source or table_path(folder, "credit_batch")
+    out = sink or _out(spark, "stream_insert_starplays", folder, src, now, seed)
+    return feeds.apply_credit_feed(spark, load_catalog(spark, folder), src, out, now, seed)
+
+
+# ------------------------------------------------------- sql and sources --
+
+def president_name_function(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    return sql_functions.president_names(spark, cat.studio, cat.movieexec)
+
+
+def studio_movie_function(spark: SparkSession, folder: str) -> DataFrame:
+    cat = load_catalog(spark, folder)
+    return sql_functions.studio_movie_rows(spark, cat.studio, cat.movie)
+
+
+def jdbc_copy_catalog(spark: SparkSession, folder: str, url: str | None = None,
+                      partitions: int = 4) -> DataFrame:
+    """Copy the movie table into a database table and read it back in
+    ``partitions`` parallel ranges of year (an embedded in-process database
+    when no URL is given)."""
+    movie = load_catalog(spark, folder).movie
+    return jdbc.copy_through_jdbc(movie, "year", url=url, partitions=partitions)
+
+
+def snapshot_catalog(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
+    """Write the five tables to the snapshot folder (by default one below the
+    checkpoint folder); a rerun replaces the snapshot."""
+    out = out_folder or _out(spark, "snapshot", folder)
+    return snapshot.snapshot_catalog(spark, load_catalog(spark, folder), out)
+
+
+# ---------------------------------------------------------------- payroll --
+
+def employee_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    return sql_functions.employee_names(spark, read_batch(spark, folder, "employees"),
+                                        read_batch(spark, folder, "payroll_changes"))
+
+
+def total_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return payroll.total_salary(read_batch(spark, folder, "employees"))
+
+
+def raise_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    raised = payroll.raise_salaries(read_batch(spark, folder, "employees"),
+                                    read_batch(spark, folder, "payroll_changes"))
+    root = _out(spark, "raise_salaries", folder)
+    store.replace_table(raised.select(*payroll.EMPLOYEE_COLUMNS), f"{root}/employees",
+                        schemas.EMPLOYEES)
+    return raised.select("id", "name", "salary", "raises")
+
+
+def hire_employees(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    employees = read_batch(spark, folder, "employees")
+    hired = payroll.hire_employees(employees, read_batch(spark, folder, "payroll_changes"), now)
+    root = _out(spark, "hire_employees", folder, now)
+    written = store.replace_table(hired, f"{root}/hires")
+    store.replace_table(employees.unionByName(written.select(*payroll.EMPLOYEE_COLUMNS)),
+                        f"{root}/employees", schemas.EMPLOYEES)
+    return written
+
+
+def apply_payroll_changes(spark: SparkSession, folder: str,
+                          now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    table = payroll.apply_payroll_changes(read_batch(spark, folder, "employees"),
+                                          read_batch(spark, folder, "payroll_changes"), now)
+    return store.replace_table(table, f"{_out(spark, 'apply_payroll_changes', folder, now)}/employees",
+                               schemas.EMPLOYEES)

@@ -68,8 +68,8 @@ ALL_TABLES = {**CATALOG, **BATCHES}
 STUDIOINFO = T.StructType([
     T.StructField("name", S), T.StructField("address", S), T.StructField("president", S),
     T.StructField("movies", T.ArrayType(_schema(("title", S), ("year", I), ("budget", L),
-                                                 ("producer", S)), False)),
-    T.StructField("stars", T.ArrayType(_schema(("name", S), ("fee", L), ("grade", I)), False)),
+                                                 ("producer", S)))),
+    T.StructField("stars", T.ArrayType(_schema(("name", S), ("fee", L), ("grade", I)))),
 ])
 
 #: Nested executive table: each executive with produced movies and led studios.
@@ -77,6 +77,6 @@ MOVIEEXECINFO = T.StructType([
     T.StructField("certno", L), T.StructField("name", S), T.StructField("address", S),
     T.StructField("networth", MONEY),
     T.StructField("movies", T.ArrayType(_schema(("title", S), ("year", I),
-                                                 ("contract_date", D), ("salary", L)), False)),
-    T.StructField("studios", T.ArrayType(_schema(("name", S), ("emp_count", I)), False)),
+                                                 ("contract_date", D), ("salary", L)))),
+    T.StructField("studios", T.ArrayType(_schema(("name", S), ("emp_count", I)))),
 ])

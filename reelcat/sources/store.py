@@ -31,6 +31,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """Path of the newest complete version of a table, or None."""
     fs, jpath = _fs(spark, folder)
