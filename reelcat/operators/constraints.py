@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import col_of
+from reelcat.session import materialize
 
 ACCEPTED = "accepted"
 OTHER = "OTHER"
@@ -96,6 +97,7 @@ def resolve_unique(batch: DataFrame, key: list[str], seq: str, before: list[tupl
     fails_after = any_of([cond for _, cond in after])
     flagged = batch.withColumn("_pre", pre).withColumn("_in_table", F.coalesce(in_table, F.lit(False))) \
         .withColumn("_after", F.coalesce(fails_after, F.lit(False)))
+    flagged = materialize(flagged)
     eligible = flagged.filter((F.col("_pre") == "") & ~F.col("_in_table") & ~F.col("_after"))
     claims = eligible.groupBy(*key).agg(F.min(seq).alias("_claim"))
     claims = claims.select(*[F.col(k).alias(f"_ck_{k}") for k in key], "_claim")
@@ -123,3 +125,55 @@ def split_outcomes(checked: DataFrame, name: str = "outcome") -> tuple[DataFrame
     """(accepted rows, rejected rows)."""
     ok = col_of(name) == F.lit(ACCEPTED)
     return checked.filter(ok), checked.filter(~ok)
+
+
+def check_inserts(table: DataFrame, batch: DataFrame, key: list[str], seq: str = "seq",
+                  not_null: list[str] = (), predicates: list[Column] = (),
+                  domain: dict | None = None,
+                  parents: list[tuple[DataFrame, list[tuple[str, str]]]] = ()) -> DataFrame:
+    """Outcome per inserted row, checking in order: OTHER (domain limits),
+    NOT_NULL (key columns included), CHECK predicates, UNIQUE (against the
+    table and accepted lower-seq rows), FK_PARENT_MISSING."""
+    flagged = batch
+    fk_cols = []
+    for i, (parent, pairs) in enumerate(parents):
+        flagged = parent_missing(flagged, parent, pairs, f"_fk{i}")
+        fk_cols.append(F.col(f"_fk{i}"))
+    flagged = key_exists(flagged, table, [(k, k) for k in key], "_taken")
+    before = []
+    if domain:
+        before.append((OTHER, check_domain(domain)))
+    before.append((NOT_NULL, check_not_null(list(dict.fromkeys([*key, *not_null])))))
+    if predicates:
+        before.append((CHECK, any_of([check_predicate(p) for p in predicates])))
+    checked = resolve_unique(flagged, key, seq, before, F.col("_taken"),
+                             [(FK_PARENT_MISSING, any_of(fk_cols))] if fk_cols else [])
+    return checked.drop("_taken", *[f"_fk{i}" for i in range(len(fk_cols))])
+
+
+def check_deletes(table: DataFrame, batch: DataFrame, key: list[str],
+                  children: list[tuple[DataFrame, list[tuple[str, str]]]] = ()) -> DataFrame:
+    """Outcome per deleted key: not_found, FK_CHILD_EXISTS when a child row
+    references it, else accepted."""
+    flagged = key_exists(batch, table, [(k, k) for k in key], "_present")
+    child_cols = []
+    for i, (child, pairs) in enumerate(children):
+        flagged = children_exist(flagged, child, pairs, f"_ch{i}")
+        child_cols.append(F.col(f"_ch{i}"))
+    outcome = first_code([("not_found", ~F.col("_present")), (FK_CHILD_EXISTS, any_of(child_cols))])
+    return flagged.withColumn("outcome", outcome) \
+        .drop("_present", *[f"_ch{i}" for i in range(len(child_cols))])
+
+
+def check_updates(table: DataFrame, batch: DataFrame, key: list[str],
+                  parents: list[tuple[DataFrame, list[tuple[str, str]]]] = ()) -> DataFrame:
+    """Outcome per update: not_found, FK_PARENT_MISSING for a new reference
+    without a parent, else accepted."""
+    flagged = key_exists(batch, table, [(k, k) for k in key], "_present")
+    fk_cols = []
+    for i, (parent, pairs) in enumerate(parents):
+        flagged = parent_missing(flagged, parent, pairs, f"_fk{i}")
+        fk_cols.append(F.col(f"_fk{i}"))
+    outcome = first_code([("not_found", ~F.col("_present")), (FK_PARENT_MISSING, any_of(fk_cols))])
+    return flagged.withColumn("outcome", outcome) \
+        .drop("_present", *[f"_fk{i}" for i in range(len(fk_cols))])

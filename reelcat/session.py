@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -55,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A folder below the checkpoint root for a job's written tables."""
     return "/".join([checkpoint_root(spark), "reelcat", *parts])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a batch-sized intermediate result that later steps
+    read several times: a reliable checkpoint into the shared checkpoint
+    folder, so each reuse reads the saved rows instead of recomputing (and
+    re-planning) the whole chain, and a lost executor's share is re-read
+    rather than recomputed."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
