@@ -28,33 +28,38 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+#: Session setting naming the folder below which jobs write their tables;
+#: by default ``<spark.checkpoint.dir>/reelcat``.
+OUTPUT_DIR = "spark.reelcat.outputDir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write their intermediate and output tables below it, so that every
+    Checkpoints and the jobs' written tables go below it, so that every
     executor (and a restarted application) sees them.  Only a local-mode
     session without the setting gets a folder of its own; a cluster session
     without it is an error, because a machine-local folder would not be seen
     by the other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="reelcat-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    return (spark.conf.get(OUTPUT_DIR, None) or checkpoint_root(spark) + "/reelcat").rstrip("/")
+
+
 def work_folder(spark: SparkSession, *parts: str) -> str:
-    """A folder below the checkpoint root for a job's written tables."""
-    return "/".join([checkpoint_root(spark), "reelcat", *parts])
+    """A folder for a job's written tables, below the output root."""
+    return "/".join([output_root(spark), *parts])
 
 
 def materialize(df: DataFrame) -> DataFrame:

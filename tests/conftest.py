@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from reelcat.session import build_session
+from reelcat.session import OUTPUT_DIR, build_session
 
 
 def data_root() -> str:
@@ -23,10 +23,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="reelcat-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelcat-test-ckpt-"))
+    # each test session writes its job outputs to a fresh folder
+    session.conf.set(OUTPUT_DIR, tempfile.mkdtemp(prefix="reelcat-test-out-"))
     yield session
 
 
