@@ -40,15 +40,18 @@ def collect_ordered(df: DataFrame, by: list[str], order: list[Column], value: Co
     final step orders only one entry per part.
     """
     keyed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], value.alias("_v"))
+    # Collecting a list reduces nothing map-side, so the rows are shuffled by
+    # their group (and split) first and collected in one parallel pass.
     if split is None:
-        grouped = df.groupBy(*by).agg(F.array_sort(F.collect_list(keyed)).alias("_l"))
-        return grouped.select(*by, F.transform("_l", lambda x: x["_v"]).alias(name))
-    parts = df.withColumn("_split", split).groupBy(*by, "_split").agg(
-        F.array_sort(F.collect_list(keyed)).alias("_l"))
+        grouped = df.repartition(*[F.col(b) for b in by]).groupBy(*by).agg(
+            F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["_v"]).alias(name))
+        return grouped
+    tagged = df.withColumn("_split", split)
+    parts = tagged.repartition(*[F.col(b) for b in by], F.col("_split")).groupBy(*by, "_split").agg(
+        F.transform(F.sort_array(F.collect_list(keyed)), lambda x: x["_v"]).alias("_l"))
     merged = parts.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("_split").alias("_s"), F.col("_l")))).alias("_p"))
-    return merged.select(*by, F.transform(
-        F.flatten(F.transform("_p", lambda p: p["_l"])), lambda x: x["_v"]).alias(name))
+        F.sort_array(F.collect_list(F.struct(F.col("_split").alias("_s"), F.col("_l")))).alias("_p"))
+    return merged.select(*by, F.flatten(F.transform("_p", lambda p: p["_l"])).alias(name))
 
 
 def with_empty_list(c: Column | str, element_type: str) -> Column:

@@ -40,9 +40,9 @@ def read_table(spark: SparkSession, folder: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its declared schema, failing on a type mismatch."""
     declared = schema if schema is not None else schemas.ALL_TABLES[name]
-    path = table_path(folder, name)
-    check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(table_path(folder, name))
+    check_schema(name, stored.schema, declared)
+    return stored.select(*[f.name for f in declared.fields])
 
 
 @dataclass(frozen=True)

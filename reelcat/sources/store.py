@@ -31,6 +31,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def total_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total length of the given files."""
+    total = 0
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        total += int(fs.getFileStatus(jpath).getLen())
+    return total
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
