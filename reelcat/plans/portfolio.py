@@ -55,3 +55,58 @@ def exec_portfolio(cat: Catalog) -> DataFrame:
         grid = run_spans(grid, ["certno"], "line", c, f"{c}_span")
     return grid.select("rank", "certno", "name", "address", "line", "studio", "studio_span",
                        "produced", "produced_span", "acted", "acted_span")
+
+
+def _aligned_sql(lst: str, out: str) -> str:
+    return (f"case when len({lst}) = 0 then '없음' when len({lst}) = 1 then {lst}[1] "
+            f"when line < len({lst}) then {lst}[line + 1] else '' end as {out}")
+
+
+def _span_sql(c: str) -> str:
+    return (f"case when {c}_start then count(*) over (partition by certno, {c}_run) end "
+            f"as {c}_span")
+
+
+EXEC_PORTFOLIO_SQL = f"""
+with e as (
+  select certno, name, address,
+         row_number() over (order by name asc nulls last, certno) as rank
+  from movieexec
+), s as (
+  select presno, list(name order by name) as l from studio where presno is not null group by presno
+), p as (
+  select producerno, list(title || '(' || cast(year as varchar) || ')' order by year, title) as l
+  from movie where producerno is not null group by producerno
+), a as (
+  select starname,
+         list(movietitle || '(' || cast(movieyear as varchar) || ')' order by movieyear, movietitle) as l
+  from starsin group by starname
+), j as (
+  select e.*, coalesce(s.l, []::varchar[]) as sl, coalesce(p.l, []::varchar[]) as pl,
+         coalesce(a.l, []::varchar[]) as al
+  from e left join s on s.presno = e.certno left join p on p.producerno = e.certno
+  left join a on a.starname = e.name
+), k as (
+  select *, unnest(range(greatest(len(sl), len(pl), len(al), 1))) as line from j
+), g as (
+  select rank, certno, name, address, cast(line as integer) as line,
+         {_aligned_sql('sl', 'studio')}, {_aligned_sql('pl', 'produced')},
+         {_aligned_sql('al', 'acted')}
+  from k
+), f as (
+  select *,
+         coalesce(studio is distinct from lag(studio) over w, true) as studio_start,
+         coalesce(produced is distinct from lag(produced) over w, true) as produced_start,
+         coalesce(acted is distinct from lag(acted) over w, true) as acted_start
+  from g window w as (partition by certno order by line)
+), r as (
+  select *,
+         sum(cast(studio_start as integer)) over w as studio_run,
+         sum(cast(produced_start as integer)) over w as produced_run,
+         sum(cast(acted_start as integer)) over w as acted_run
+  from f window w as (partition by certno order by line rows unbounded preceding)
+)
+select rank, certno, name, address, line, studio, {_span_sql('studio')}, produced,
+       {_span_sql('produced')}, acted, {_span_sql('acted')}
+from r
+"""
