@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.plans import (day, execs, keywords, lists, movies, nested, payroll, portfolio, quality,
+from reelcat.plans import (arrivals, day, execs, keywords, lists, movies, nested, payroll, portfolio, quality,
                            reports, search, sql_functions, starplays, stars, stats)
 from reelcat.plans.search import MovieSearch
 from reelcat.session import work_folder
@@ -378,3 +378,17 @@ def apply_payroll_changes(spark: SparkSession, folder: str,
                                           read_batch(spark, folder, "payroll_changes"), now)
     return store.replace_table(table, f"{_out(spark, 'apply_payroll_changes', folder, now)}/employees",
                                schemas.EMPLOYEES)
+
+
+# ------------------------------------------------------ batch pre-checks --
+
+def check_movie_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the movie form's update actions before they are applied."""
+    return arrivals.check_movie_updates(load_catalog(spark, folder),
+                                        read_batch(spark, folder, "movie_changes"))
+
+
+def late_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every change batch submitted before a lower-seq row."""
+    return arrivals.late_changes({name: read_batch(spark, folder, name)
+                                  for name in arrivals.BATCH_TIMES})
