@@ -4,12 +4,11 @@ run spans (the row spans of a table that merges equal neighbouring cells)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcat.operators.aggregates import collect_ordered, with_empty_list
-from reelcat.operators.windows import number_rows, run_spans
-from reelcat.plans.lists import credit_lists, produced_lists
+from reelcat.functions.text import title_year
+from reelcat.operators.windows import number_rows
 from reelcat.sources.catalog import Catalog
 
 #: Shown on every line of a list that is empty ("none").
@@ -25,36 +24,104 @@ def align_list(items: Column, length: Column, empty: str = NONE_MARK) -> Column:
             .otherwise(F.concat(items, F.array_repeat(F.lit(""), length - n))))
 
 
+def _numbered(items: DataFrame, owner: str, order: list[Column], value: Column,
+              split: Column) -> tuple[DataFrame, DataFrame]:
+    """(owner, pos, value, run): the owner's entries numbered from 0 in order,
+    and on the first entry of each run of equal entries the run's length;
+    plus the size, first and last entry of each (owner, split) part.
+
+    Entries are numbered inside (owner, split) parts in parallel and offset by
+    the sizes of the owner's earlier parts, so a prolific owner is spread over
+    many tasks.  The lists are sorted on keys that determine the entry, so
+    equal entries are adjacent and fall in one part: a run is a group of equal
+    entries within a part, counted by a window on the same partitioning.
+    """
+    rows = items.filter(F.col(owner).isNotNull()).select(
+        F.col(owner).alias("owner"), split.alias("_split"), value.alias("value"),
+        *[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    part = Window.partitionBy("owner", "_split")
+    same = Window.partitionBy("owner", "_split", "value")
+    local = rows.withColumn("_local", F.row_number().over(
+        part.orderBy(*[F.col(f"_o{i}") for i in range(len(order))])))
+    local = local.withColumn("_first", F.min("_local").over(same)) \
+        .withColumn("_span", F.count(F.lit(1)).over(same))
+    sizes = local.groupBy("owner", "_split").agg(
+        F.max("_local").alias("_size"), F.first("value").alias("_one"),
+        F.max_by("value", "_local").alias("_last"))
+    offsets = sizes.select(F.col("owner").alias("_ow"), F.col("_split").alias("_sp"), F.coalesce(
+        F.sum("_size").over(Window.partitionBy("owner").orderBy("_split")
+                            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    joined = local.join(offsets, (local["owner"] == offsets["_ow"])
+                        & local["_split"].eqNullSafe(offsets["_sp"]))
+    entries = joined.select(
+        "owner", (F.col("_off") + F.col("_local") - 1).cast("int").alias("pos"), "value",
+        F.when(F.col("_local") == F.col("_first"), F.col("_span")).cast("int").alias("run"))
+    return entries, sizes
+
+
+def _list_summary(sizes: DataFrame, tag: str) -> DataFrame:
+    """Per owner, from its parts: list size, its only entry (when it has one)
+    and its last entry."""
+    return sizes.groupBy("owner").agg(
+        F.sum("_size").alias(f"{tag}_n"),
+        F.first("_one").alias(f"{tag}_one"),
+        F.max_by("_last", "_split").alias(f"{tag}_last"))
+
+
+def _grid_column(grid: DataFrame, runs: DataFrame, key: str, tag: str, out: str) -> DataFrame:
+    """Add ``out`` and ``out_span`` for one list to the grid lines."""
+    r = runs.select(F.col("owner").alias("_ow"), F.col("pos").alias("_pos"),
+                    F.col("value").alias("_val"), F.col("run").alias("_run"))
+    joined = grid.join(r, (grid[key] == r["_ow"]) & (grid["line"] == r["_pos"]), "left")
+    n, L, line = F.coalesce(F.col(f"{tag}_n"), F.lit(0)), F.col("_L"), F.col("line")
+    entry = (F.when(n == 0, F.lit(NONE_MARK)).when(n == 1, F.col(f"{tag}_one"))
+             .otherwise(F.coalesce(F.col("_val"), F.lit(""))))
+    # a last run of '' entries continues into the '' padding
+    merged = (F.col(f"{tag}_last") == F.lit("")) & (L > n)
+    span = (F.when(n <= 1, F.when(line == 0, L))
+            .when(line < n, F.when(merged & (F.col("_val") == F.lit("")) & (line + F.col("_run") == n),
+                                   F.col("_run") + L - n).otherwise(F.col("_run")))
+            .when((line == n) & ~merged, L - n))
+    return joined.withColumn(out, entry).withColumn(f"{out}_span", span.cast("int")) \
+        .drop("_ow", "_pos", "_val", "_run")
+
+
 def exec_portfolio(cat: Catalog) -> DataFrame:
     """One row per executive and grid line 0..L-1, L being the longest of the
-    executive's three lists (at least 1)."""
+    executive's three lists (at least 1): studios led by name, movies
+    produced and movies acted in (credits under the executive's exact name,
+    repeats kept) by year then title.  An empty list shows '없음' on every
+    line, a one-entry list repeats its entry, a longer list is padded with
+    ''.  Each ``*_span`` is the length of a run of equal consecutive entries
+    on its first line, NULL on the run's other lines.
+
+    The grid is built without per-executive lists: entries are numbered
+    within their owner (split by year for prolific owners), and each grid
+    line is joined to its entry on (owner, line), a key that is unique per
+    line, so the lines of the busiest executive spread over all tasks.
+    """
     execs = cat.movieexec.select("certno", "name", "address")
     ranked = number_rows(execs, [F.col("name").asc_nulls_last(), F.col("certno")], "rank",
                          bucket=F.struct(F.col("name").isNull(), F.substring(F.col("name"), 1, 1)))
-    led = collect_ordered(cat.studio.filter(F.col("presno").isNotNull()), ["presno"],
-                          [F.col("name")], F.col("name"), "studios")
-    produced = produced_lists(cat.movie)
-    acted = credit_lists(cat.starsin)
-    joined = (ranked
-              .join(led, ranked["certno"] == led["presno"], "left")
-              .join(produced, ranked["certno"] == produced["producerno"], "left")
-              .join(acted, ranked["name"] == acted["starname"], "left"))
-    s, p, a = (with_empty_list(c, "string") for c in ("studios", "produced", "films"))
-    size = F.greatest(F.size(s), F.size(p), F.size(a), F.lit(1))
-    lists = joined.select("rank", "certno", "name", "address", size.alias("_L"),
-                          s.alias("_s"), p.alias("_p"), a.alias("_a"))
-    zipped = lists.select(
-        "rank", "certno", "name", "address",
-        F.posexplode(F.arrays_zip(align_list(F.col("_s"), F.col("_L")).alias("studio"),
-                                  align_list(F.col("_p"), F.col("_L")).alias("produced"),
-                                  align_list(F.col("_a"), F.col("_L")).alias("acted"))))
-    grid = zipped.select("rank", "certno", "name", "address", F.col("pos").cast("int").alias("line"),
-                         F.col("col.studio").alias("studio"), F.col("col.produced").alias("produced"),
-                         F.col("col.acted").alias("acted"))
-    for c in ("studio", "produced", "acted"):
-        grid = run_spans(grid, ["certno"], "line", c, f"{c}_span")
-    return grid.select("rank", "certno", "name", "address", "line", "studio", "studio_span",
-                       "produced", "produced_span", "acted", "acted_span")
+    led = _numbered(cat.studio.filter(F.col("presno").isNotNull()), "presno", [F.col("name")],
+                    F.col("name"), F.lit(0))
+    made = _numbered(cat.movie.filter(F.col("producerno").isNotNull()), "producerno",
+                     [F.col("year"), F.col("title")], title_year("title", "year"), F.col("year"))
+    acted = _numbered(cat.starsin, "starname", [F.col("movieyear"), F.col("movietitle")],
+                      title_year("movietitle", "movieyear"), F.col("movieyear"))
+    lists = {"studio": ("certno", led), "produced": ("certno", made), "acted": ("name", acted)}
+    info = ranked
+    for tag, (key, (items, sizes)) in lists.items():
+        summary = _list_summary(sizes, tag).withColumnRenamed("owner", f"_{tag}_owner")
+        info = info.join(summary, info[key] == summary[f"_{tag}_owner"], "left") \
+            .drop(f"_{tag}_owner")
+    size = F.greatest(*[F.coalesce(F.col(f"{t}_n"), F.lit(0)) for t in lists], F.lit(1))
+    grid = info.withColumn("_L", size.cast("int")) \
+        .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("_L") - 1)))
+    for tag, (key, (items, _)) in lists.items():
+        grid = _grid_column(grid, items, key, tag, tag)
+    return grid.select("rank", "certno", "name", "address", F.col("line").cast("int"),
+                       "studio", "studio_span", "produced", "produced_span", "acted", "acted_span")
 
 
 def _aligned_sql(lst: str, out: str) -> str:
