@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,9 +65,11 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a batch-sized intermediate result that later steps
-    read several times: a reliable checkpoint into the shared checkpoint
-    folder, so each reuse reads the saved rows instead of recomputing (and
-    re-planning) the whole chain, and a lost executor's share is re-read
-    rather than recomputed."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    read several times: it is written as a Parquet table in a new folder below
+    the shared output root and read back, so each reuse reads the saved rows
+    instead of recomputing (and re-planning) the whole chain, and a lost
+    executor's share is re-read rather than recomputed."""
+    spark = df.sparkSession
+    path = work_folder(spark, "_intermediate", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
