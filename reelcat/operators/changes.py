@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import blank_to_null
+from reelcat.operators.joins import matching_keys
 
 
 def blanks_to_null(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -53,11 +54,10 @@ def delete_by_keys(table: DataFrame, keys: DataFrame, key: list[str]) -> DataFra
 
 def key_found(keys: DataFrame, table: DataFrame, key: list[str], name: str = "found") -> DataFrame:
     """Add a boolean: is the key present in the table?"""
-    present = table.select(*[F.col(k).alias(f"_p_{k}") for k in key]).distinct() \
-        .withColumn("_hit", F.lit(True))
-    joined = keys.join(present, [keys[k] == present[f"_p_{k}"] for k in key], "left")
+    present = matching_keys(table, key, keys, key, "_p_").withColumn("_hit", F.lit(True))
+    joined = keys.join(present, [keys[k] == present[f"_p_{i}"] for i, k in enumerate(key)], "left")
     return joined.withColumn(name, F.coalesce(F.col("_hit"), F.lit(False))) \
-        .drop("_hit", *[f"_p_{k}" for k in key])
+        .drop("_hit", *[f"_p_{i}" for i in range(len(key))])
 
 
 def increment_by_key(table: DataFrame, deltas: DataFrame, key: str, col: str, amount: str,

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import col_of
+from reelcat.operators.joins import matching_keys
 from reelcat.session import materialize
 
 ACCEPTED = "accepted"
@@ -61,8 +62,8 @@ def parent_missing(batch: DataFrame, parent: DataFrame, pairs: list[tuple[str, s
                    name: str) -> DataFrame:
     """Add ``name``: true where the batch's non-NULL reference matches no
     parent key.  A NULL reference passes."""
-    parent_keys = parent.select(*[F.col(p).alias(f"_pk{i}") for i, (_, p) in enumerate(pairs)]) \
-        .distinct().withColumn("_found", F.lit(True))
+    parent_keys = matching_keys(parent, [p for _, p in pairs], batch, [b for b, _ in pairs], "_pk") \
+        .withColumn("_found", F.lit(True))
     cond = [batch[b] == parent_keys[f"_pk{i}"] for i, (b, _) in enumerate(pairs)]
     joined = batch.join(parent_keys, cond, "left")
     has_ref = reduce(lambda a, b: a & b, [batch[b].isNotNull() for b, _ in pairs])
@@ -73,8 +74,8 @@ def parent_missing(batch: DataFrame, parent: DataFrame, pairs: list[tuple[str, s
 def children_exist(batch: DataFrame, child: DataFrame, pairs: list[tuple[str, str]],
                    name: str) -> DataFrame:
     """Add ``name``: true where some child row references the batch's key."""
-    child_keys = child.select(*[F.col(c).alias(f"_ck{i}") for i, (_, c) in enumerate(pairs)]) \
-        .distinct().withColumn("_child", F.lit(True))
+    child_keys = matching_keys(child, [c for _, c in pairs], batch, [b for b, _ in pairs], "_ck") \
+        .withColumn("_child", F.lit(True))
     cond = [batch[b] == child_keys[f"_ck{i}"] for i, (b, _) in enumerate(pairs)]
     joined = batch.join(child_keys, cond, "left")
     return joined.withColumn(name, F.col("_child").isNotNull()) \
@@ -113,8 +114,8 @@ def resolve_unique(batch: DataFrame, key: list[str], seq: str, before: list[tupl
 def key_exists(batch: DataFrame, table: DataFrame, pairs: list[tuple[str, str]],
                name: str) -> DataFrame:
     """Add ``name``: true where the batch's key is a key of the table."""
-    keys = table.select(*[F.col(t).alias(f"_tk{i}") for i, (_, t) in enumerate(pairs)]) \
-        .distinct().withColumn("_there", F.lit(True))
+    keys = matching_keys(table, [t for _, t in pairs], batch, [b for b, _ in pairs], "_tk") \
+        .withColumn("_there", F.lit(True))
     cond = [batch[b] == keys[f"_tk{i}"] for i, (b, _) in enumerate(pairs)]
     joined = batch.join(keys, cond, "left")
     return joined.withColumn(name, F.col("_there").isNotNull()) \

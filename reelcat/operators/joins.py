@@ -53,10 +53,32 @@ def join_anti(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]]) ->
     return join_on(df, other, pairs, "left_anti")
 
 
+def matching_keys(table: DataFrame, table_cols: list[str], probe: DataFrame, probe_cols: list[str],
+                  prefix: str) -> DataFrame:
+    """The distinct keys of ``table`` that some ``probe`` row has, as columns
+    ``<prefix>0, <prefix>1, ...``.
+
+    The table is first semi-joined to the probe's keys, so checking a change
+    batch against a large table never takes the distinct of the whole table:
+    only matching keys reach the aggregation (and Spark broadcasts the probe
+    side when its estimated size is under the broadcast threshold)."""
+    names = [f"{prefix}{i}" for i in range(len(table_cols))]
+    keys = table.select(*[F.col(c).alias(n) for c, n in zip(table_cols, names)])
+    wanted = probe.select(*[F.col(c).alias(n) for c, n in zip(probe_cols, names)])
+    return keys.join(wanted, names, "left_semi").distinct()
+
+
+def anti_by_keys(df: DataFrame, table: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of a (small) ``df`` whose key ``cols`` is not a key of a large
+    ``table`` (same column names): the table is restricted to the matching
+    keys first, so the anti join never shuffles the whole table."""
+    present = matching_keys(table, cols, df, cols, "_ak")
+    return df.join(present, [df[c] == present[f"_ak{i}"] for i, c in enumerate(cols)], "left_anti")
+
+
 def exists_flag(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]], name: str) -> DataFrame:
     """Add a boolean ``name``: does df's key occur in other?"""
-    other_keys = [b for _, b in pairs]
-    keys = other.select(*[F.col(b).alias(f"_ek{i}") for i, b in enumerate(other_keys)]).distinct() \
+    keys = matching_keys(other, [b for _, b in pairs], df, [a for a, _ in pairs], "_ek") \
         .withColumn("_hit", F.lit(True))
     cond = [df[a] == keys[f"_ek{i}"] for i, (a, _) in enumerate(pairs)]
     joined = df.join(keys, cond, "left")
