@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reelcat.functions.text import format_whole
 from reelcat.operators.aggregates import collect_ordered, group_count
 from reelcat.operators.joins import child_count
+from reelcat.operators.sorting import label_value_rows
 from reelcat.operators.windows import number_rows
 from reelcat.sources.catalog import Catalog
 
@@ -112,13 +113,11 @@ def studio_detail(cat: Catalog, studio_name: str) -> DataFrame:
     studio = cat.studio.filter(F.col("name") == F.lit(studio_name))
     boss = cat.movieexec.select(F.col("certno"), F.col("name").alias("boss"),
                                 F.col("address").alias("boss_addr"), F.col("networth"))
-    joined = studio.join(boss, studio["presno"] == boss["certno"])
-    values = [F.col("name"), F.col("address"), F.col("boss"), F.col("boss_addr"),
-              format_whole("networth")]
-    lines = F.array(*[F.struct(F.lit(i + 1).alias("ord"), F.lit(label).alias("label"),
-                               v.cast("string").alias("value"))
-                      for i, (label, v) in enumerate(zip(STUDIO_LABELS, values))])
-    return joined.select(F.inline(lines)).select(F.col("ord").cast("int"), "label", "value")
+    joined = studio.join(boss, studio["presno"] == boss["certno"]) \
+        .withColumn("worth", format_whole("networth"))
+    lines = label_value_rows(joined, [], dict(zip(["name", "address", "boss", "boss_addr", "worth"],
+                                                  STUDIO_LABELS)))
+    return lines.select(F.col("ord").cast("int"), "label", "value")
 
 
 STUDIO_DETAIL_SQL = """

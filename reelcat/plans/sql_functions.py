@@ -32,6 +32,20 @@ RETURN (SELECT max(e.name) FROM employees e WHERE e.id = k)
 """
 
 
+def bound_query(spark: SparkSession, sql: str, args: dict | list) -> DataFrame:
+    """Run SQL with bind values (named ``:name`` markers for a dict, ``?``
+    for a list): values are passed as typed literals, never pasted into the
+    text, so quotes and wildcards in them stay data."""
+    return spark.sql(sql, args=args)
+
+
+#: Movies of one studio whose title matches a LIKE pattern, with bind values.
+MOVIES_BY_PATTERN = """
+SELECT title, year, length FROM movie
+WHERE studioname = :studio AND title LIKE :pattern ESCAPE '!'
+"""
+
+
 def register_exec_name(spark: SparkSession, movieexec: DataFrame) -> None:
     movieexec.createOrReplaceTempView("movieexec")
     spark.sql(EXEC_NAME_FUNCTION)
