@@ -85,7 +85,7 @@ def stamp_rows(batch: DataFrame, table: DataFrame, id_col: str, seq: str,
     from reelcat.operators.windows import number_rows
 
     top = table.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("m")).scalar()
-    ranked = number_rows(batch, [F.col(seq)], "_rank")
+    ranked = number_rows(batch, [F.col(seq)], "_rank", bucket=F.shiftright(F.col(seq), 16))
     out = ranked.withColumn(id_col, (top + F.col("_rank")).cast("bigint")).drop("_rank")
     if time_col is not None:
         out = out.withColumn(time_col, F.lit(now).cast("timestamp_ntz"))

@@ -10,7 +10,9 @@ redoes none of them.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import pathlib
 from collections.abc import Callable
 from functools import reduce
 
@@ -24,8 +26,22 @@ from reelcat.sources.catalog import Catalog
 STEPS = ["update_execs", "manage_movies", "insert_stars", "insert_starplays"]
 
 
+@functools.cache
+def code_digest() -> str:
+    """A digest of this library's source: run folders are named with it, so
+    a run resumes only from steps written by the same code."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.relative_to(root).as_posix().encode())
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def run_id(*parts) -> str:
-    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:16]
+    """Name of a run folder: the run's inputs and parameters, and the code."""
+    text = "|".join([code_digest(), *(str(p) for p in parts)])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def run_step(spark: SparkSession, root: str, step: str, names: list[str],

@@ -71,7 +71,8 @@ def search_movies(cat: Catalog, search: MovieSearch) -> DataFrame:
     marked = highlight("title", text, search.case_sensitive) \
         if not is_absent(text) and search.mode == "substring" else F.col("title")
     out = found.withColumn("title_marked", marked)
-    ranked = number_rows(out, [F.col("title"), F.col("year")], "position")
+    ranked = number_rows(out, [F.col("title"), F.col("year")], "position",
+                         bucket=F.substring(F.col("title"), 1, 2))
     return ranked.select("position", "title", "year", "length", "president", "studioname",
                          "address", "title_marked")
 
@@ -153,7 +154,7 @@ def browse_movies(cat: Catalog, title: str | None = None, year: int | None = Non
     out = joined.select("title", "year", "length", "studioname", "name",
                         movie_key("title", "year").alias("movie_key"))
     ranked = number_rows(out, [F.col("title"), F.col("year")], "position",
-                         bucket=F.substring(F.col("title"), 1, 1))
+                         bucket=F.substring(F.col("title"), 1, 2))
     return ranked.select("position", "title", "year", "length", "studioname", "name", "movie_key")
 
 

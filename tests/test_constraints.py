@@ -1,6 +1,7 @@
 """The constraint scenario of the original application, run as batches: a
 `test` table (name key, age required and between 10 and 110 exclusive) and a
-`temp` table (num key, name referencing test)."""
+`temp` table (num key, name referencing test).  Names and addresses are made
+up for the test."""
 
 from __future__ import annotations
 

@@ -1,5 +1,6 @@
 """Jobs that write tables, read databases or consume streams: replacement on
-rerun, round trips, restarts without loss or repeats."""
+rerun, round trips, restarts without loss or repeats.  Any rows the tests write themselves are
+made up."""
 
 from __future__ import annotations
 
