@@ -33,18 +33,21 @@ def _numbered(items: DataFrame, owner: str, order: list[Column], value: Column,
     Entries are numbered inside (owner, split) parts in parallel and offset by
     the sizes of the owner's earlier parts, so a prolific owner is spread over
     many tasks.  The lists are sorted on keys that determine the entry, so
-    equal entries are adjacent and fall in one part: a run is a group of equal
-    entries within a part, counted by a window on the same partitioning.
+    equal entries are adjacent and fall in one part, so a run's length is the
+    distance to the next run's start within the part; every window shares the
+    numbering's partitioning, so one shuffle serves them all.
     """
     rows = items.filter(F.col(owner).isNotNull()).select(
         F.col(owner).alias("owner"), split.alias("_split"), value.alias("value"),
         *[o.alias(f"_o{i}") for i, o in enumerate(order)])
     part = Window.partitionBy("owner", "_split")
-    same = Window.partitionBy("owner", "_split", "value")
-    local = rows.withColumn("_local", F.row_number().over(
-        part.orderBy(*[F.col(f"_o{i}") for i in range(len(order))])))
-    local = local.withColumn("_first", F.min("_local").over(same)) \
-        .withColumn("_span", F.count(F.lit(1)).over(same))
+    ordered = part.orderBy(*[F.col(f"_o{i}") for i in range(len(order))])
+    local = rows.withColumn("_local", F.row_number().over(ordered)) \
+        .withColumn("_first", F.coalesce(~F.col("value").eqNullSafe(F.lag("value").over(ordered)),
+                                         F.lit(True)))
+    later = ordered.rowsBetween(1, Window.unboundedFollowing)
+    local = local.withColumn("_next", F.min(F.when(F.col("_first"), F.col("_local"))).over(later)) \
+        .withColumn("_count", F.count(F.lit(1)).over(part))
     sizes = local.groupBy("owner", "_split").agg(
         F.max("_local").alias("_size"), F.first("value").alias("_one"),
         F.max_by("value", "_local").alias("_last"))
@@ -55,7 +58,8 @@ def _numbered(items: DataFrame, owner: str, order: list[Column], value: Column,
                         & local["_split"].eqNullSafe(offsets["_sp"]))
     entries = joined.select(
         "owner", (F.col("_off") + F.col("_local") - 1).cast("int").alias("pos"), "value",
-        F.when(F.col("_local") == F.col("_first"), F.col("_span")).cast("int").alias("run"))
+        F.when(F.col("_first"), F.coalesce(F.col("_next"), F.col("_count") + 1) - F.col("_local"))
+        .cast("int").alias("run"))
     return entries, sizes
 
 
