@@ -138,17 +138,3 @@ def count_later(ref: DataFrame, date: str, group: str, probes: DataFrame | None
         F.array_sort(F.transform(
             F.filter(pairs, lambda p: (p["n"] == F.col("top_count")) & (p["n"] > 0)),
             lambda p: p["g"])).alias("top_groups"))
-
-
-def attach_scalar(df: DataFrame, stats: DataFrame, *cols: str) -> DataFrame:
-    """Attach columns of a one-row aggregate to every row as scalar
-    subqueries (evaluated once, no join)."""
-    out = df
-    for c in cols:
-        out = out.withColumn(c, stats.select(c).scalar())
-    return out
-
-
-def scalar(stats: DataFrame, c: str) -> Column:
-    """A column of a one-row aggregate, usable as a scalar subquery."""
-    return stats.select(c).scalar()
