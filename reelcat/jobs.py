@@ -392,3 +392,15 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of every change batch submitted before a lower-seq row."""
     return arrivals.late_changes({name: read_batch(spark, folder, name)
                                   for name in arrivals.BATCH_TIMES})
+
+
+def catalog_change_diff(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Run (or resume) the day's changes and report, per catalog table, the
+    rows before and after and the rows added, removed and changed."""
+    cat = load_catalog(spark, folder)
+    batches = {b: read_batch(spark, folder, b)
+               for b in ("exec_changes", "movie_changes", "star_batch", "credit_batch")}
+    final = day.run_change_day(spark, cat, batches, _out(spark, "catalog_change_day", folder, now, seed),
+                               now, seed)
+    return day.catalog_diff(cat, final)

@@ -112,3 +112,44 @@ def refresh_nested(spark: SparkSession, cat: Catalog, root: str, seed: int) -> D
                      .select(F.lit("movieexecinfo").alias("table_name"), "rows",
                              F.col("movies").alias("movie_entries"),
                              F.col("studios").alias("other_entries")))
+
+
+def table_diff(name: str, before: DataFrame, after: DataFrame, key: list[str]) -> DataFrame:
+    """One row: rows before and after, and rows added, removed and changed.
+
+    Rows are compared by key with multiplicities (a key held by n rows counts
+    n times), so repeated rows and keyless tables are handled alike: with
+    the whole row as the key nothing is ever "changed".  Each side is counted
+    per key before the join, so a hot key costs one row per task.
+    """
+    others = [c for c in before.columns if c not in key]
+    state = F.struct(*[F.col(c) for c in others]) if others else F.lit(None)
+
+    def counted(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy(*key).agg(F.count(F.lit(1)).alias(f"_{tag}n"),
+                                    F.max(F.xxhash64(state)).alias(f"_{tag}h"),
+                                    F.min(F.xxhash64(state)).alias(f"_{tag}l"))
+
+    b, a = counted(before, "b"), counted(after, "a")
+    cond = [b[k].eqNullSafe(a[k]) for k in key]
+    both = b.join(a, cond, "full")
+    nb, na = F.coalesce(F.col("_bn"), F.lit(0)), F.coalesce(F.col("_an"), F.lit(0))
+    differs = (F.col("_bn").isNotNull() & F.col("_an").isNotNull()
+               & ((F.col("_bh") != F.col("_ah")) | (F.col("_bl") != F.col("_al"))))
+    return both.agg(
+        F.sum(nb).alias("rows_before"), F.sum(na).alias("rows_after"),
+        F.sum(F.greatest(na - nb, F.lit(0))).alias("added"),
+        F.sum(F.greatest(nb - na, F.lit(0))).alias("removed"),
+        F.sum(F.when(differs, F.least(na, nb)).otherwise(0)).alias("changed"),
+    ).select(F.lit(name).alias("table_name"),
+             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+               for c in ["rows_before", "rows_after", "added", "removed", "changed"]])
+
+
+def catalog_diff(before: Catalog, after: Catalog) -> DataFrame:
+    """Per catalog table, how a run of changes altered it."""
+    keys = {"studio": ["name"], "movieexec": ["certno"], "moviestar": ["name"],
+            "movie": ["title", "year"], "starsin": ["movietitle", "movieyear", "starname"]}
+    return reduce(DataFrame.unionByName, [
+        table_diff(name, df, after.tables()[name].select(*df.columns), keys[name])
+        for name, df in before.tables().items()])

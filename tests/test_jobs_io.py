@@ -140,3 +140,21 @@ def test_nested_tables_same_seed_same_rows(spark, small):
         F.months_between(F.make_date("m.year", F.lit(1), F.lit(1)), "m.contract_date").alias("k"))
     k = dates.agg(F.min("k"), F.max("k")).first()
     assert 1 <= k[0] and k[1] <= 23
+
+
+def test_change_diff_balances_with_the_sizes(spark, small):
+    diff = {r.table_name: r for r in jobs.catalog_change_diff(spark, small).collect()}
+    sizes = dict(jobs.catalog_change_day(spark, small).collect())
+    for name, r in diff.items():
+        assert r.rows_after == sizes[name]
+        assert r.rows_after - r.rows_before == r.added - r.removed
+    assert diff["starsin"].changed == 0 and diff["starsin"].removed == 0
+    assert diff["movieexec"].changed > 0 and diff["movieexec"].added == 0
+
+
+def test_table_diff_counts_by_key_with_copies(spark):
+    from reelcat.plans.day import table_diff
+    before = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c")], "k int, v string")
+    after = spark.createDataFrame([(1, "a"), (2, "B"), (3, "c"), (4, "d")], "k int, v string")
+    r = table_diff("t", before, after, ["k"]).first()
+    assert (r.rows_before, r.rows_after, r.added, r.removed, r.changed) == (4, 4, 1, 1, 1)
