@@ -112,9 +112,9 @@ def count_later(ref: DataFrame, date: str, group: str, probes: DataFrame | None
     """
     rows = ref.filter(F.col(date).isNotNull()).select(F.col(date).alias("_d"), F.col(group).alias("_g"))
     values = [r[0] for r in rows.select("_g").distinct().collect()]
-    counts = rows.groupBy("_d").agg(*[
+    counts = rows.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"), *[
         F.sum(F.when(F.col("_g").eqNullSafe(F.lit(v)), 1).otherwise(0)).cast("bigint").alias(f"_c{i}")
-        for i, v in enumerate(values)])
+        for i, v in enumerate(values)]).drop("_n")
     dates = counts
     if probes is not None:
         extra = probes.filter(F.col(probe_date).isNotNull()).select(F.col(probe_date).alias("_d")).distinct()
