@@ -27,53 +27,69 @@ DEFAULT_STUDIO = "Lanternfield Pictures"
 
 
 def movie_cast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fully linked movie with producer, studio president, credit count and cast,
+    youngest first."""
     return reports.movie_cast_report(load_catalog(spark, folder))
 
 
 def studio_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies per studio, for studios with at least one movie."""
     return reports.studio_movie_counts(load_catalog(spark, folder))
 
 
 def studio_detail(spark: SparkSession, folder: str, studio_name: str = DEFAULT_STUDIO) -> DataFrame:
+    """One studio and its president as labelled lines."""
     return reports.studio_detail(load_catalog(spark, folder), studio_name)
 
 
 def studio_movies(spark: SparkSession, folder: str, studio_name: str = DEFAULT_STUDIO) -> DataFrame:
+    """One studio's movies that have a known producer, with the producer's name."""
     return reports.studio_movies(load_catalog(spark, folder), studio_name)
 
 
 def studio_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every studio with a known president, with the president's address and formatted net
+    worth."""
     return reports.studio_directory(load_catalog(spark, folder))
 
 
 def search_movies(spark: SparkSession, folder: str, criteria: MovieSearch | None = None) -> DataFrame:
+    """Multi-criteria movie search (title text, length range, young cast of a gender) with
+    highlighting."""
     wanted = criteria or MovieSearch(title=" star ", mode="substring", case_sensitive=False,
                                      length_min=90, length_max=150, birth_year=1990, gender="F")
     return search.search_movies(load_catalog(spark, folder), wanted)
 
 
 def search_title_substring(spark: SparkSession, folder: str, title: str = " ER_ ") -> DataFrame:
+    """Linked movies whose title contains a literal text, ignoring case, every match
+    highlighted."""
     return search.search_movies(load_catalog(spark, folder), MovieSearch(title=title))
 
 
 def search_title_case_sensitive(spark: SparkSession, folder: str, title: str = "Star") -> DataFrame:
+    """Linked movies whose title contains a text with case significant, the first match
+    highlighted."""
     return search.search_movies(load_catalog(spark, folder),
                                 MovieSearch(title=title, case_sensitive=True))
 
 
 def search_title_exact(spark: SparkSession, folder: str,
                        title: str = "  captain's last star ") -> DataFrame:
+    """Linked movies whose whole title equals a text, ignoring case."""
     return search.search_movies(load_catalog(spark, folder), MovieSearch(title=title, mode="exact"))
 
 
 def search_length_range(spark: SparkSession, folder: str, length_min: int | None = 100,
                         length_max: int | None = 120) -> DataFrame:
+    """Linked movies whose length lies in an inclusive range."""
     return search.search_movies(load_catalog(spark, folder),
                                 MovieSearch(length_min=length_min, length_max=length_max))
 
 
 def search_star_born_after(spark: SparkSession, folder: str, birth_year: int = 1985,
                            gender: str | None = "m") -> DataFrame:
+    """Linked movies crediting a star born after a year, optionally of a gender."""
     return search.search_movies(load_catalog(spark, folder),
                                 MovieSearch(birth_year=birth_year, gender=gender))
 
@@ -81,65 +97,82 @@ def search_star_born_after(spark: SparkSession, folder: str, birth_year: int = 1
 def browse_movies(spark: SparkSession, folder: str, title: str | None = "St_r",
                   studioname: str | None = DEFAULT_STUDIO, year: int | None = None,
                   length: int | None = None, producerno: int | None = None) -> DataFrame:
+    """Browse movies by optional criteria with a live-wildcard title pattern, keeping movies
+    without a producer, with each row's key token."""
     return search.browse_movies(load_catalog(spark, folder), title=title, year=year, length=length,
                                 producerno=producerno, studioname=studioname)
 
 
 def exec_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """The executive portfolio grid: studios led, movies produced and acted in, as aligned
+    lines with run spans."""
     return portfolio.exec_portfolio(load_catalog(spark, folder))
 
 
 def exec_keyword_report(spark: SparkSession, folder: str,
                         words: list[str] | None = None) -> DataFrame:
+    """Executives per address keyword, numbered by certno, with the keyword's mean net worth."""
     table = keywords.keyword_table(spark, words or keywords.DEFAULT_KEYWORDS)
     return keywords.exec_keyword_report(load_catalog(spark, folder), table)
 
 
 def exec_role_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Studios led and movies produced per executive."""
     return stats.role_counts(load_catalog(spark, folder))
 
 
 def exec_networth_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Table-wide count, sum, mean and maximum of executive net worth."""
     return stats.exec_networth_stats(load_catalog(spark, folder))
 
 
 def movie_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Table-wide length statistics and the rounded mean that fills missing lengths."""
     return stats.movie_length_stats(load_catalog(spark, folder))
 
 
 def most_prolific_producer(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The producer number on the most movies, ties at random."""
     return stats.most_prolific_producer(load_catalog(spark, folder), seed)
 
 
 def least_busy_studio(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The studio with the fewest movies among those that have any, ties at random."""
     return stats.least_busy_studio(load_catalog(spark, folder), seed)
 
 
 def youngest_star_gender(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The gender of the latest-born star, ties at random."""
     return stats.youngest_star_gender(load_catalog(spark, folder), seed)
 
 
 def younger_star_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """For every star, how many stars are younger and their most common genders."""
     return stats.younger_star_votes(load_catalog(spark, folder))
 
 
 def execs_who_act(spark: SparkSession, folder: str) -> DataFrame:
+    """Executives credited in starsin under their exact name."""
     return quality.execs_who_act(load_catalog(spark, folder))
 
 
 def movies_without_cast(spark: SparkSession, folder: str) -> DataFrame:
+    """Movies that no credit names."""
     return quality.movies_without_cast(load_catalog(spark, folder))
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog reference, the rows and distinct values whose parent does not exist."""
     return quality.dangling_references(load_catalog(spark, folder))
 
 
 def duplicate_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits recorded in two or more starsin rows."""
     return quality.duplicate_credits(load_catalog(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and blank values in every column of the catalog tables."""
     return quality.null_profile(load_catalog(spark, folder))
 
 
@@ -153,14 +186,17 @@ def load_catalog_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def producer_filmography(spark: SparkSession, folder: str) -> DataFrame:
+    """Every executive with the ordered list of the movies they produce."""
     return lists.producer_filmography(load_catalog(spark, folder))
 
 
 def star_filmography(spark: SparkSession, folder: str) -> DataFrame:
+    """Every star with the ordered list of the movies they are credited in."""
     return lists.star_filmography(load_catalog(spark, folder))
 
 
 def movie_cast_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Every credited movie with its credit count and its cast, youngest first."""
     return lists.movie_cast_lists(load_catalog(spark, folder))
 
 
@@ -171,6 +207,8 @@ DEFAULT_NOW = dt.datetime(2026, 12, 31, 0, 0, 0)
 
 
 def _out(spark: SparkSession, job: str, *parts) -> str:
+    """The run folder of a job: below the output root, named by the inputs, parameters and
+    code."""
     return work_folder(spark, job, day.run_id(*parts))
 
 
@@ -191,12 +229,14 @@ def build_exec_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
 
 def insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """Insert the new-star batch with the fill rules and write the new moviestar table."""
     cat = load_catalog(spark, folder)
     table = stars.insert_stars(cat.moviestar, read_batch(spark, folder, "star_batch"), now, seed)
     return store.replace_table(table, f"{_out(spark, 'insert_stars', folder, now, seed)}/moviestar")
 
 
 def insert_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Insert the movie batch with the fill rules and write the new movie table."""
     cat = load_catalog(spark, folder)
     table = movies.insert_movies(cat, read_batch(spark, folder, "movie_changes"), seed)
     return store.replace_table(table, f"{_out(spark, 'insert_movies', folder, seed)}/movie")
@@ -213,11 +253,15 @@ def update_execs(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
 
 
 def promotion_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dry run of the promotion rule: changes that would make an idle, newly rich executive a
+    president."""
     return execs.promotion_candidates(load_catalog(spark, folder),
                                       read_batch(spark, folder, "exec_changes"))
 
 
 def apply_checked_exec_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate executive updates: not_found for an unknown executive, NOT_NULL for a missing
+    name."""
     return execs.check_exec_changes(load_catalog(spark, folder).movieexec,
                                     read_batch(spark, folder, "exec_changes"))
 
@@ -250,6 +294,8 @@ def manage_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
 
 
 def apply_checked_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the movie inserts as given, append the accepted ones to movie and return each
+    row's outcome."""
     cat = load_catalog(spark, folder)
     table, outcomes = movies.apply_checked_movies(cat, read_batch(spark, folder, "movie_changes"))
     root = _out(spark, "apply_checked_movies", folder)
@@ -258,6 +304,8 @@ def apply_checked_movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_checked_stars(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the new stars, append the accepted ones unfilled to moviestar and return each
+    row's outcome."""
     cat = load_catalog(spark, folder)
     table, outcomes = stars.apply_checked_stars(cat.moviestar, read_batch(spark, folder, "star_batch"))
     root = _out(spark, "apply_checked_stars", folder)
@@ -266,6 +314,8 @@ def apply_checked_stars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_checked_credits(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the credit batch (copies of a seq once), append the accepted credits to starsin
+    and return each seq's outcome."""
     cat = load_catalog(spark, folder)
     table, outcomes = starplays.apply_checked_credits(cat, read_batch(spark, folder, "credit_batch"))
     root = _out(spark, "apply_checked_credits", folder)
@@ -317,11 +367,13 @@ def stream_insert_starplays(spark: SparkSession, folder: str, now: dt.datetime =
 # ------------------------------------------------------- sql and sources --
 
 def president_name_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Every studio's president name through the SQL-callable executive-name function."""
     cat = load_catalog(spark, folder)
     return sql_functions.president_names(spark, cat.studio, cat.movieexec)
 
 
 def studio_movie_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Every studio with its movies through the SQL-callable lateral table function."""
     cat = load_catalog(spark, folder)
     return sql_functions.studio_movie_rows(spark, cat.studio, cat.movie)
 
@@ -345,15 +397,18 @@ def snapshot_catalog(spark: SparkSession, folder: str, out_folder: str | None =
 # ---------------------------------------------------------------- payroll --
 
 def employee_name_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The employee name of every payroll change naming an id, through the SQL lookup function."""
     return sql_functions.employee_names(spark, read_batch(spark, folder, "employees"),
                                         read_batch(spark, folder, "payroll_changes"))
 
 
 def total_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of employees and the exact sum of known salaries."""
     return payroll.total_salary(read_batch(spark, folder, "employees"))
 
 
 def raise_salaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the raises per employee id and write the new employees table."""
     raised = payroll.raise_salaries(read_batch(spark, folder, "employees"),
                                     read_batch(spark, folder, "payroll_changes"))
     root = _out(spark, "raise_salaries", folder)
@@ -363,6 +418,8 @@ def raise_salaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hire_employees(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Give the hire rows the next ids and a creation time, and append them to the employees
+    table."""
     employees = read_batch(spark, folder, "employees")
     hired = payroll.hire_employees(employees, read_batch(spark, folder, "payroll_changes"), now)
     root = _out(spark, "hire_employees", folder, now)
@@ -374,6 +431,7 @@ def hire_employees(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_
 
 def apply_payroll_changes(spark: SparkSession, folder: str,
                           now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Apply the whole payroll batch, hires then raises, and write the new employees table."""
     table = payroll.apply_payroll_changes(read_batch(spark, folder, "employees"),
                                           read_batch(spark, folder, "payroll_changes"), now)
     return store.replace_table(table, f"{_out(spark, 'apply_payroll_changes', folder, now)}/employees",
