@@ -95,7 +95,7 @@ def join_keywords(df: DataFrame, text: str, keywords: DataFrame, keyword: str) -
 
 
 def count_later(ref: DataFrame, date: str, group: str, probes: DataFrame | None = None,
-                probe_date: str | None = None) -> DataFrame:
+                probe_date: str | None = None, weight: str | None = None) -> DataFrame:
     """For every distinct date among ``ref`` (and ``probes``), the number of
     ``ref`` rows with a strictly later date, in total and per value of
     ``group`` (exact text; NULL is a value of its own).
@@ -109,11 +109,16 @@ def count_later(ref: DataFrame, date: str, group: str, probes: DataFrame | None
     counts.  The window holds one row per distinct calendar day, so it stays
     small however many rows there are.  Group values are a category (such as
     a gender spelling): their distinct values become one count column each.
+    With ``weight``, each ``ref`` row stands for that many rows (a table
+    already counted per date and group).
     """
-    rows = ref.filter(F.col(date).isNotNull()).select(F.col(date).alias("_d"), F.col(group).alias("_g"))
+    rows = ref.filter(F.col(date).isNotNull()).select(
+        F.col(date).alias("_d"), F.col(group).alias("_g"),
+        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_w"))
     values = [r[0] for r in rows.select("_g").distinct().collect()]
     counts = rows.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"), *[
-        F.sum(F.when(F.col("_g").eqNullSafe(F.lit(v)), 1).otherwise(0)).cast("bigint").alias(f"_c{i}")
+        F.sum(F.when(F.col("_g").eqNullSafe(F.lit(v)), F.col("_w")).otherwise(0)).cast("bigint")
+        .alias(f"_c{i}")
         for i, v in enumerate(values)]).drop("_n")
     dates = counts
     if probes is not None:

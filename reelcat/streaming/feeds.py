@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcat.plans import movies, stars, starplays
+from reelcat.plans.rules import gender_counts
+from reelcat.session import materialize
 from reelcat.sources import schemas, store
 from reelcat.sources.catalog import Catalog
 
@@ -82,11 +84,16 @@ def apply_star_feed(spark: SparkSession, moviestar: DataFrame, source: str, sink
     Returns the moviestar table: old rows with seq NULL plus every star the
     feed inserted, over all runs so far."""
     added = f"{sink}/moviestar"
+    # The stars are counted per birthdate and gender once per run; each
+    # micro-batch adds the counts of the stars earlier epochs inserted, so its
+    # gender vote does not rescan the whole table.
+    base_counts = materialize(gender_counts(moviestar))
 
     def apply(batch: DataFrame, epoch: int) -> None:
-        current = moviestar.select(*stars.STAR_COLUMNS).unionByName(
-            epoch_parts(spark, added, STAR_ROW, before=epoch).select(*stars.STAR_COLUMNS))
-        write_epoch(spark, added, epoch, stars.new_stars(current, batch, now, seed))
+        inserted = epoch_parts(spark, added, STAR_ROW, before=epoch).select(*stars.STAR_COLUMNS)
+        current = moviestar.select(*stars.STAR_COLUMNS).unionByName(inserted)
+        counts = base_counts.unionByName(gender_counts(inserted))
+        write_epoch(spark, added, epoch, stars.new_stars(current, batch, now, seed, counts))
 
     run_feed(spark, source, schemas.STAR_BATCH, f"{sink}/_checkpoint", apply)
     old = moviestar.select(*stars.STAR_COLUMNS, F.lit(None).cast("bigint").alias("seq"))

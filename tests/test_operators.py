@@ -184,3 +184,15 @@ def test_assignment_without_bins_leaves_null(spark):
     bins = spark.createDataFrame([], "studioname string, cnt bigint")
     got = assign_least_loaded(items, "seq", bins, "studioname", "cnt", 1, "t", "bin").collect()
     assert [r.bin for r in got] == [None, None]
+
+
+def test_count_later_on_counted_rows_equals_raw_rows(spark):
+    from reelcat.plans.rules import gender_counts
+
+    rng = random.Random(9)
+    stars = [(dt.date(1960, 1, 1) + dt.timedelta(days=rng.randint(0, 30)),
+              rng.choice(["male", "female", None])) for _ in range(200)]
+    ref = spark.createDataFrame(stars, "birthdate date, gender string")
+    raw = count_later(ref, "birthdate", "gender")
+    counted = count_later(gender_counts(ref), "birthdate", "gender", weight="n")
+    assert sorted(raw.collect()) == sorted(counted.collect())
