@@ -23,9 +23,6 @@ from reelcat.plans import execs, movies, nested, stars, starplays
 from reelcat.sources import schemas, store
 from reelcat.sources.catalog import Catalog
 
-STEPS = ["update_execs", "manage_movies", "insert_stars", "insert_starplays"]
-
-
 @functools.cache
 def code_digest() -> str:
     """A digest of this library's source: run folders are named with it, so
