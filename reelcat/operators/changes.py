@@ -88,7 +88,8 @@ def stamp_rows(batch: DataFrame, table: DataFrame, id_col: str, seq: str,
     ranked = number_rows(batch, [F.col(seq)], "_rank", bucket=F.shiftright(F.col(seq), 16))
     out = ranked.withColumn(id_col, (top + F.col("_rank")).cast("bigint")).drop("_rank")
     if time_col is not None:
-        out = out.withColumn(time_col, F.lit(now).cast("timestamp_ntz"))
+        # built from text: a zone-less time stays the same in every session time zone
+        out = out.withColumn(time_col, F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz"))
     return out
 
 

@@ -73,8 +73,8 @@ def late_rows(batch: DataFrame, name: str, time_col: str) -> DataFrame:
     latest = F.greatest(F.col("_inside"), F.col("_earlier"))
     return joined.withColumn("latest_before", latest).filter(F.col("t") < F.col("latest_before")) \
         .select(F.lit(name).alias("batch"), "seq", F.col("t").alias("submitted_at"), "latest_before",
-                ((F.unix_micros(F.col("latest_before").cast("timestamp"))
-                  - F.unix_micros(F.col("t").cast("timestamp"))) / 3.6e9).alias("hours_early"))
+                (F.timestamp_diff("MICROSECOND", F.col("t"), F.col("latest_before")) / 3.6e9)
+                .alias("hours_early"))
 
 
 def late_changes(batches: dict[str, DataFrame]) -> DataFrame:
