@@ -48,3 +48,20 @@ def test_random_results_survive_repartitioning(spark, small, job):
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert before == after
+
+
+def test_zone_less_times_do_not_depend_on_the_session_zone(spark, small):
+    def run():
+        late = sorted((r.batch, r.seq, round(r.hours_early, 6))
+                      for r in jobs.late_changes(spark, small).collect())
+        hired = {r.created_date for r in jobs.hire_employees(spark, small).collect()}
+        return late, hired
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        elsewhere = run()
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert run() == elsewhere
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
