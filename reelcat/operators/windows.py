@@ -16,17 +16,25 @@ from reelcat.functions.text import col_of
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                bucket: Column | None = None) -> DataFrame:
+                bucket: Column | None = None, sizes_from: DataFrame | None = None) -> DataFrame:
     """Add a global 1-based position in ``order`` (which should end in a
     unique key).  ``bucket`` ascending, NULL first, must agree with
     ``order``; without it the numbering runs in one task, which suits bounded
-    inputs such as a change batch or a search result."""
+    inputs such as a change batch.
+
+    The bucket sizes are counted from ``df`` itself, which runs the query
+    behind ``df`` a second time, or from ``sizes_from``: a cheaper DataFrame
+    holding the same rows (an earlier stage that later left joins on unique
+    keys do not change), on which ``bucket`` can be evaluated too."""
     if bucket is None:
         return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     tagged = df.withColumn("_bucket", bucket)
     local = tagged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_size"))
+    if sizes_from is not None:
+        sizes = sizes_from.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_size"))
+    else:
+        sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         F.col("_bucket").alias("_bucket_o"),
         F.coalesce(F.sum("_size").over(

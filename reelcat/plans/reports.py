@@ -55,7 +55,9 @@ def movie_cast_report(cat: Catalog) -> DataFrame:
     report = with_names.select("title", "year", "length", "producer", "boss", "actor_cnt",
                                actors.alias("actors"))
     order = [F.col("year").asc(), F.col("length").asc_nulls_last(), F.col("title").asc()]
-    ranked = number_rows(report, order, "position", bucket=F.col("year"))
+    # the left joins above keep one row per linked movie, so the linked movies
+    # give the year sizes without running the cast aggregation twice
+    ranked = number_rows(report, order, "position", bucket=F.col("year"), sizes_from=linked)
     return ranked.select("position", "title", "year", "length", "producer", "boss",
                          "actor_cnt", "actors")
 
