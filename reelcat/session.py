@@ -33,6 +33,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 #: by default ``<spark.checkpoint.dir>/reelcat``.
 OUTPUT_DIR = "spark.reelcat.outputDir"
 
+#: Session setting remembering the folder a local session without
+#: ``spark.checkpoint.dir`` was given.
+LOCAL_ROOT = "spark.reelcat.localCheckpointRoot"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
@@ -44,11 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     by the other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT, None)
+            or sc.getCheckpointDir())
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="reelcat-checkpoints-")
+        # remembered, so every later call in this session uses the same folder
+        spark.conf.set(LOCAL_ROOT, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
