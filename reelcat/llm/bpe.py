@@ -257,8 +257,11 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, with_ids: bool = Tru
         encoded, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids binary" * with_ids)
 
 
+def default_vocabulary() -> str:
+    """The multilingual vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def tokenize_documents(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
-    """Token counts and digests of every document in ``documents``.  The
-    vocabulary defaults to the multilingual one in TOKENIZER_DIR."""
-    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return encode_documents(tables.read(spark, folder, "documents"), path, with_ids=False)
+    """Token counts and digests of every document in ``documents``."""
+    return encode_documents(tables.read(spark, folder, "documents"), vocabulary_file or default_vocabulary(), with_ids=False)
