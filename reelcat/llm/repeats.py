@@ -224,7 +224,6 @@ def group_repeats(docs: DataFrame, passages: DataFrame, least: int) -> DataFrame
     for each occurrence: ``repeat`` (the hash of its bytes), ``size``, ``doc``,
     ``tag``, ``start`` and whether it is the ``first``."""
     wanted = passages.groupBy("doc", "tag").agg(F.collect_list(F.struct("anchor", "start", "size", "crowded")).alias("passages"))
-    wanted = F.broadcast(wanted) if tables.small_enough(passages, 1_000_000) else wanted
     # of a crowded anchor every single string goes its own way
     places = F.when(F.col("p.crowded"), F.sequence("p.start", F.col("p.start") + F.col("p.size") - least)).otherwise(F.array("p.start"))
     size = F.when(F.col("p.crowded"), least).otherwise(F.col("p.size"))
