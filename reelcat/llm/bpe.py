@@ -48,7 +48,7 @@ WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u200
 #: Texts are split in blocks of about so many characters.
 BLOCK_CHARS = 1_000_000
 #: Distinct pieces whose tokens a task keeps at a time.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 150_000
 
 
 @functools.cache
@@ -241,7 +241,7 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, with_ids: bool = Tru
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(SparkFiles.get(name))
-        for batch in batches:
+        for batch in tables.slices(batches):
             packed, decoded = [], []
             for block in blocks(tables.texts(batch)):
                 rows = words.encode(block)

@@ -86,7 +86,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str]) -
     known = tuple(sorted(dictionaries.items()))
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             found = [identify_text(text, known) for text in tables.texts(batch)]
             columns = [batch.column(c) for c in keep] + [pa.array([f[0] for f in found], pa.string()),
                                                          pa.array([f[1] for f in found], pa.float64())]

@@ -37,7 +37,7 @@ BANDS, ROWS = 48, 6
 LEAST_AGREEMENT = 0.65
 #: Shingles that a block holds at most, about.
 BLOCK_SHINGLES = 3_000_000
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):
@@ -98,7 +98,7 @@ def sign(docs: DataFrame, words: int) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``set_key`` (a digest of the shingle
     set) and ``bands`` (the keys of its buckets; none without shingles)."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             sets = [shingle_set(text, words) for text in tables.texts(batch)]
             bands = [band_keys(minima(s)) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -141,7 +141,7 @@ def confirm(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> Dat
     members = groups.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks")
 
     def prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             sets = [shingle_set(text, words) for text in tables.texts(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("component"), batch.column("blocks"),

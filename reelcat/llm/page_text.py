@@ -160,7 +160,7 @@ def text_of(page: str, weak: frozenset[int]) -> str:
 def weak_branches(pages: DataFrame) -> DataFrame:
     """``host`` and the keys ``weak`` of the paths that have no importance there."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             found = [nodes_of(page) for page in tables.texts(batch, "html")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("host"), pa.array([f[0] for f in found], pa.int64()),
@@ -185,7 +185,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             texts = [text_of(page, frozenset(weak or ())) for page, weak in
                      zip(tables.texts(batch, "html"), batch.column("weak").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(

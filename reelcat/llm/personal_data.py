@@ -152,7 +152,7 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with redacted texts; ``n_chars``, if there, follows the text.
     All other columns pass unchanged, and NULL texts stay NULL."""
     def redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             old = batch.column("text").to_pylist()
             new = [x and redact(x) for x in old]
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
@@ -178,7 +178,7 @@ def report_spans(docs: DataFrame) -> DataFrame:
     """Per document the number of spans of each base kind, a digest of the base
     spans, and the list of all spans as ``kind:start:end``."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tables.slices(batches):
             rows = [find_spans(text) for text in tables.texts(batch)]
             base = [[s for s in spans if s[0] in BASE_KINDS] for spans in rows]
             yield tables.with_columns(

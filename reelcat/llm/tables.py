@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,13 @@ def text_key(text: str = "text") -> Column:
     return F.xxhash64(text)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, so that a task holds Python objects for few texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """A text column as strings, NULL as the empty string."""
     return [x or "" for x in batch.column(name).to_pylist()]
