@@ -212,6 +212,13 @@ def _out(spark: SparkSession, job: str, *parts) -> str:
     return work_folder(spark, job, day.run_id(*parts))
 
 
+def _day_out(spark: SparkSession, cat, batches: dict, *parts) -> str:
+    """The run folder of a day of changes.  It is named by the files of all
+    tables that the day reads, so new data in the same folder is a new day."""
+    state = [store.files_state(df) for df in (*cat.tables().values(), *batches.values())]
+    return _out(spark, "catalog_change_day", *parts, state)
+
+
 def build_studio_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Build and write the nested studio table (a rerun writes a new version
     that replaces the previous one)."""
@@ -329,7 +336,7 @@ def catalog_change_day(spark: SparkSession, folder: str, now: dt.datetime = DEFA
     cat = load_catalog(spark, folder)
     batches = {b: read_batch(spark, folder, b)
                for b in ("exec_changes", "movie_changes", "star_batch", "credit_batch")}
-    final = day.run_change_day(spark, cat, batches, _out(spark, "catalog_change_day", folder, now, seed),
+    final = day.run_change_day(spark, cat, batches, _day_out(spark, cat, batches, folder, now, seed),
                                now, seed)
     return day.table_sizes(final)
 
@@ -341,7 +348,7 @@ def nested_info_refresh(spark: SparkSession, folder: str, now: dt.datetime = DEF
     cat = load_catalog(spark, folder)
     batches = {b: read_batch(spark, folder, b)
                for b in ("exec_changes", "movie_changes", "star_batch", "credit_batch")}
-    root = _out(spark, "catalog_change_day", folder, now, seed)
+    root = _day_out(spark, cat, batches, folder, now, seed)
     final = day.run_change_day(spark, cat, batches, root, now, seed)
     return day.refresh_nested(spark, final, f"{root}/nested", seed)
 
@@ -351,7 +358,7 @@ def stream_insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEF
                         sink: str | None = None) -> DataFrame:
     """Apply the new-star feed (by default the star_batch table) as a stream."""
     src = source or table_path(folder, "star_batch")
-    out = sink or _out(spark, "stream_insert_stars", folder, src, now, seed)
+    out = sink or work_folder(spark, "stream_insert_stars", day.parts_id(folder, src, now, seed))
     return feeds.apply_star_feed(spark, load_catalog(spark, folder).moviestar, src, out, now, seed)
 
 
@@ -360,7 +367,7 @@ def stream_insert_starplays(spark: SparkSession, folder: str, now: dt.datetime =
                             sink: str | None = None) -> DataFrame:
     """Apply the credit feed (by default the credit_batch table) as a stream."""
     src = source or table_path(folder, "credit_batch")
-    out = sink or _out(spark, "stream_insert_starplays", folder, src, now, seed)
+    out = sink or work_folder(spark, "stream_insert_starplays", day.parts_id(folder, src, now, seed))
     return feeds.apply_credit_feed(spark, load_catalog(spark, folder), src, out, now, seed)
 
 
@@ -459,6 +466,6 @@ def catalog_change_diff(spark: SparkSession, folder: str, now: dt.datetime = DEF
     cat = load_catalog(spark, folder)
     batches = {b: read_batch(spark, folder, b)
                for b in ("exec_changes", "movie_changes", "star_batch", "credit_batch")}
-    final = day.run_change_day(spark, cat, batches, _out(spark, "catalog_change_day", folder, now, seed),
+    final = day.run_change_day(spark, cat, batches, _day_out(spark, cat, batches, folder, now, seed),
                                now, seed)
     return day.catalog_diff(cat, final)

@@ -9,6 +9,15 @@ from reelcat.functions.draws import draw
 from reelcat.functions.text import col_of
 
 
+def exact_mean(total: Column, count: Column, scale: int = 0) -> Column:
+    """``total / count`` with ``scale`` decimals, rounded half away from zero
+    in whole-number arithmetic; NULL without rows."""
+    units = (total.cast(f"decimal({38 - scale},{scale})") * 10 ** scale).cast("decimal(38,0)")
+    n = F.when(count > 0, count).cast("decimal(20,0)")
+    rounded = F.call_function("div", (F.abs(units) * 2 + n).cast("decimal(38,0)"), n * 2)
+    return (F.signum(units).cast("decimal(1,0)") * rounded.cast("decimal(19,0)") / 10 ** scale).cast(f"decimal(18,{scale})")
+
+
 def group_count(df: DataFrame, by: list[str], name: str = "cnt", col: str | None = None,
                 min_count: int | None = None) -> DataFrame:
     """GROUP BY with count(*) or count(col), and an optional HAVING count >= n."""

@@ -77,15 +77,17 @@ def run_spans(df: DataFrame, by: list[str], position: str, value: Column | str,
     run's length; on its other rows, NULL.
 
     The length is the distance to the next run's first position (or to the
-    end of the group), so every window shares one partitioning and order and
-    the whole computation needs a single shuffle.
+    end of the group), so every window shares one partitioning and the whole
+    computation needs a single shuffle.
     """
     w = Window.partitionBy(*by).orderBy(F.col(position))
     v = col_of(value)
     prev = F.lag(v).over(w)
     is_start = (F.row_number().over(w) == 1) | ~v.eqNullSafe(prev)
     flagged = df.withColumn("_start", is_start)
-    later = w.rowsBetween(1, Window.unboundedFollowing)
+    # backwards, so that each row adds to a running minimum
+    later = Window.partitionBy(*by).orderBy(F.col(position).desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
     next_start = F.min(F.when(F.col("_start"), F.col(position))).over(later)
     end = F.max(F.col(position)).over(Window.partitionBy(*by)) + 1
     span = F.when(F.col("_start"), F.coalesce(next_start, end) - F.col(position)).cast("int")

@@ -37,8 +37,11 @@ def code_digest() -> str:
 
 def run_id(*parts) -> str:
     """Name of a run folder: the run's inputs and parameters, and the code."""
-    text = "|".join([code_digest(), *(str(p) for p in parts)])
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+    return parts_id(code_digest(), *parts)
+
+
+def parts_id(*parts) -> str:
+    return hashlib.sha1("|".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
 def run_step(spark: SparkSession, root: str, step: str, names: list[str],

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import format_cents
+from reelcat.operators.aggregates import exact_mean
 from reelcat.operators.joins import join_keywords
 from reelcat.operators.windows import number_in_group
 from reelcat.sources.catalog import Catalog
@@ -26,7 +27,7 @@ def exec_keyword_report(cat: Catalog, keywords: DataFrame) -> DataFrame:
     execs = cat.movieexec.select("certno", "name", "address", "networth")
     matches = join_keywords(execs, "address", keywords, "keyword")
     means = matches.groupBy("keyword_no").agg(
-        F.round(F.avg("networth"), 2).cast("decimal(18,2)").alias("avg_networth"))
+        exact_mean(F.sum("networth"), F.count("networth"), 2).alias("avg_networth"))
     numbered = number_in_group(matches, ["keyword_no"], [F.col("certno")], "n",
                                split=F.shiftright(F.col("certno"), 12))
     rows = numbered.join(means, "keyword_no")

@@ -45,7 +45,8 @@ def _numbered(items: DataFrame, owner: str, order: list[Column], value: Column,
     local = rows.withColumn("_local", F.row_number().over(ordered)) \
         .withColumn("_first", F.coalesce(~F.col("value").eqNullSafe(F.lag("value").over(ordered)),
                                          F.lit(True)))
-    later = ordered.rowsBetween(1, Window.unboundedFollowing)
+    # backwards, so that each row adds to a running minimum
+    later = part.orderBy(F.col("_local").desc()).rowsBetween(Window.unboundedPreceding, -1)
     local = local.withColumn("_next", F.min(F.when(F.col("_first"), F.col("_local"))).over(later)) \
         .withColumn("_count", F.count(F.lit(1)).over(part))
     sizes = local.groupBy("owner", "_split").agg(

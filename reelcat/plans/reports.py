@@ -59,7 +59,7 @@ def movie_cast_report(cat: Catalog) -> DataFrame:
     # give the year sizes without running the cast aggregation twice
     ranked = number_rows(report, order, "position", bucket=F.col("year"), sizes_from=linked)
     return ranked.select("position", "title", "year", "length", "producer", "boss",
-                         "actor_cnt", "actors")
+                         "actor_cnt", "actors").orderBy("position")
 
 
 MOVIE_CAST_REPORT_SQL = """
@@ -95,7 +95,7 @@ def studio_movie_counts(cat: Catalog) -> DataFrame:
     joined = studios.join(counts, studios["name"] == counts["studioname"]).select("name", "cnt")
     ranked = number_rows(joined, [F.col("name")], "position",
                          bucket=F.substring(F.col("name"), 1, 1))
-    return ranked.select("position", "name", "cnt")
+    return ranked.select("position", "name", "cnt").orderBy("position")
 
 
 STUDIO_MOVIE_COUNTS_SQL = """
@@ -146,7 +146,7 @@ def studio_movies(cat: Catalog, studio_name: str) -> DataFrame:
     joined = movies.join(producer, movies["producerno"] == producer["certno"]) \
         .select("title", "year", "length", "producer")
     ranked = number_rows(joined, [F.col("year"), F.col("title")], "position", bucket=F.col("year"))
-    return ranked.select("position", "title", "year", "length", "producer")
+    return ranked.select("position", "title", "year", "length", "producer").orderBy("position")
 
 
 STUDIO_MOVIES_SQL = """

@@ -74,7 +74,7 @@ def search_movies(cat: Catalog, search: MovieSearch) -> DataFrame:
     ranked = number_rows(out, [F.col("title"), F.col("year")], "position",
                          bucket=F.substring(F.col("title"), 1, 2))
     return ranked.select("position", "title", "year", "length", "president", "studioname",
-                         "address", "title_marked")
+                         "address", "title_marked").orderBy("position")
 
 
 _SEARCH_BASE = """
@@ -155,7 +155,8 @@ def browse_movies(cat: Catalog, title: str | None = None, year: int | None = Non
                         movie_key("title", "year").alias("movie_key"))
     ranked = number_rows(out, [F.col("title"), F.col("year")], "position",
                          bucket=F.substring(F.col("title"), 1, 2))
-    return ranked.select("position", "title", "year", "length", "studioname", "name", "movie_key")
+    return ranked.select("position", "title", "year", "length", "studioname", "name",
+                         "movie_key").orderBy("position")
 
 
 BROWSE_MOVIES_SQL = """

@@ -40,6 +40,17 @@ def total_bytes(spark: SparkSession, paths: list[str]) -> int:
     return total
 
 
+def files_state(df: DataFrame) -> list[str]:
+    """Name, length and modification time of the files behind a table, in
+    order: what tells a table's data from earlier data at the same path."""
+    spark, state = df.sparkSession, []
+    for path in sorted(df.inputFiles()):
+        fs, jpath = _fs(spark, path)
+        status = fs.getFileStatus(jpath)
+        state.append(f"{path}:{status.getLen()}:{status.getModificationTime()}")
+    return state
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
