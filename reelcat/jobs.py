@@ -373,6 +373,14 @@ def stream_insert_starplays(spark: SparkSession, folder: str, now: dt.datetime =
 
 # ------------------------------------------------------- sql and sources --
 
+def starplays_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Who plays in which movie, for credits whose movie and star both exist;
+    SQL callers of the session find it as the view ``starplays``."""
+    view = starplays.starplays_view(load_catalog(spark, folder))
+    view.createOrReplaceTempView("starplays")
+    return view
+
+
 def president_name_function(spark: SparkSession, folder: str) -> DataFrame:
     """Every studio's president name through the SQL-callable executive-name function."""
     cat = load_catalog(spark, folder)

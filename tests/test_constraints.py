@@ -1,7 +1,5 @@
-"""The constraint scenario of the original application, run as batches: a
-`test` table (name key, age required and between 10 and 110 exclusive) and a
-`temp` table (num key, name referencing test).  Names and addresses are made
-up for the test."""
+"""Constraint checks on batches, with made-up bins and boxes of a warehouse: a
+bin has a code and holds up to 500 kg, a box lies in a bin."""
 
 from __future__ import annotations
 
@@ -10,35 +8,30 @@ from pyspark.sql import functions as F
 from reelcat.operators.constraints import check_deletes, check_inserts, check_updates
 
 
-def test_scenario_codes_and_final_state(spark):
-    test = spark.createDataFrame([("H0", 23, "부산시 남구")], "name string, age int, address string")
-    temp = spark.createDataFrame([(0, "H0")], "num int, name string")
-    batch = spark.createDataFrame(
-        [(1, "H1", 30, "a"), (2, "H2", None, "b"), (3, "H3", 28, "c"), (4, "H3", 40, "d"),
-         (5, "H4", 5, "e")], "seq int, name string, age int, address string")
-    age = F.col("age")
-    checked = check_inserts(test, batch, ["name"], not_null=["age"],
-                            predicates=[(age > 10) & (age < 110)])
-    codes = {r.seq: r.outcome for r in checked.collect()}
-    assert codes == {1: "accepted", 2: "NOT_NULL", 3: "accepted", 4: "UNIQUE", 5: "CHECK"}
-    test = test.unionByName(checked.filter("outcome = 'accepted'").select("name", "age", "address"))
-
-    temp_batch = checked.filter("outcome = 'accepted'").select(
-        F.col("seq"), F.col("seq").cast("int").alias("num"), "name")
-    temp_checked = check_inserts(temp, temp_batch, ["num"], parents=[(test, [("name", "name")])])
-    assert {r.num: r.outcome for r in temp_checked.collect()} == {1: "accepted", 3: "accepted"}
-    temp = temp.unionByName(temp_checked.filter("outcome = 'accepted'").select("num", "name"))
-
-    deletes = spark.createDataFrame([("H1",)], "name string")
-    deleted = check_deletes(test, deletes, ["name"], children=[(temp, [("name", "name")])])
-    assert [r.outcome for r in deleted.collect()] == ["FK_CHILD_EXISTS"]
-
-    updates = spark.createDataFrame([(3, "H5")], "num int, name string")
-    updated = check_updates(temp, updates, ["num"], parents=[(test, [("name", "name")])])
-    assert [r.outcome for r in updated.collect()] == ["FK_PARENT_MISSING"]
-
-    assert sorted((r.name, r.age) for r in test.collect()) == [("H0", 23), ("H1", 30), ("H3", 28)]
-    assert sorted(tuple(r) for r in temp.collect()) == [(0, "H0"), (1, "H1"), (3, "H3")]
+def outcomes(df, key: str) -> dict:
+    return {r[key]: r.outcome for r in df.collect()}
+
+
+def test_inserts_get_the_first_failing_code(spark):
+    bins = spark.createDataFrame([("north", 80)], "code string, load int")
+    batch = spark.createDataFrame([(1, "east", 501), (2, "east", 500), (3, None, 1), (4, "west", None), (5, "north", 7)],
+                                  "seq int, code string, load int")
+    checked = check_inserts(bins, batch, ["code"], not_null=["load"], predicates=[F.col("load") <= 500])
+    assert outcomes(checked, "seq") == {1: "CHECK", 2: "accepted", 3: "NOT_NULL", 4: "NOT_NULL", 5: "UNIQUE"}
+
+
+def test_children_need_their_parent_and_parents_keep_their_children(spark):
+    bins = spark.createDataFrame([("north",), ("east",)], "code string")
+    boxes = spark.createDataFrame([(10, "north")], "label int, bin string")
+    new = spark.createDataFrame([(1, 11, "south"), (2, 12, "east"), (3, 10, "east")], "seq int, label int, bin string")
+    parent = [(bins, [("bin", "code")])]
+    assert outcomes(check_inserts(boxes, new, ["label"], parents=parent), "label") == {
+        11: "FK_PARENT_MISSING", 12: "accepted", 10: "UNIQUE"}
+    gone = spark.createDataFrame([("north",), ("east",)], "code string")
+    assert outcomes(check_deletes(bins, gone, ["code"], children=[(boxes, [("code", "bin")])]), "code") == {
+        "north": "FK_CHILD_EXISTS", "east": "accepted"}
+    moved = spark.createDataFrame([(10, "attic")], "label int, bin string")
+    assert outcomes(check_updates(boxes, moved, ["label"], parents=parent), "label") == {10: "FK_PARENT_MISSING"}
 
 
 def test_only_accepted_rows_claim_a_key(spark):

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from reelcat import jobs
 from reelcat.operators.aggregates import exact_mean
 from reelcat.operators.windows import run_spans
+from reelcat.plans.starplays import STARPLAYS_VIEW_SQL
 from reelcat.plans.stats import length_stats, networth_stats
+from tests.compare import duck, duck_rows, spark_rows
 
 
 def test_means_just_below_a_half_are_rounded_down(spark):
@@ -57,3 +59,9 @@ def test_a_changed_batch_is_a_new_day(spark, small, scratch):
     spark.catalog.clearCache()
     again = {r.table_name: r.rows for r in jobs.catalog_change_day(spark, folder).collect()}
     assert again["moviestar"] < first["moviestar"]
+
+
+def test_starplays_view_serves_sql(spark, small):
+    want = duck_rows(duck(small), STARPLAYS_VIEW_SQL)
+    assert spark_rows(jobs.starplays_view(spark, small)) == want
+    assert spark.sql("select count(*) from starplays").first()[0] == sum(want.values() if hasattr(want, "values") else [len(want)])

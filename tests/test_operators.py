@@ -29,25 +29,21 @@ def test_run_lengths_collapse_consecutive_values(spark):
 
 
 def test_align_lists_pads_repeats_and_marks_empty(spark):
-    df = spark.createDataFrame([(["S1", "S2"], ["M1", "M2", "M3", "M4", "M5"], ["Star1"], [])],
-                               "a array<string>, b array<string>, c array<string>, d array<string>")
-    n = F.lit(5)
-    row = df.select(*[align_list(F.col(c), n).alias(c) for c in "abcd"]).first()
-    assert row.a == ["S1", "S2", "", "", ""]
-    assert row.b == ["M1", "M2", "M3", "M4", "M5"]
-    assert row.c == ["Star1"] * 5
-    assert row.d == [NONE_MARK] * 5
+    df = spark.createDataFrame([(["oak"], ["red", "blue"], [], ["a", "b", "c"])],
+                               "one array<string>, two array<string>, none array<string>, all array<string>")
+    row = df.select(*[align_list(F.col(c), F.lit(3)).alias(c) for c in df.columns]).first()
+    assert row.asDict() == {"one": ["oak"] * 3, "two": ["red", "blue", ""], "none": [NONE_MARK] * 3, "all": ["a", "b", "c"]}
 
 
 def test_substring_search_is_literal(spark):
-    titles = ["O'Brien Returns", "100%_test", "100 percent test", "Obrien", "100x test"]
+    titles = ["The Baker's Dozen", "Half_off 50%", "Half off 50 cents", "Bakers", "Half-off 50%"]
     df = spark.createDataFrame([(t,) for t in titles], "title string")
 
     def hits(needle):
         return sorted(r.title for r in df.filter(contains_text("title", needle, False)).collect())
 
-    assert hits("O'Brien") == ["O'Brien Returns"]
-    assert hits("100%_test") == ["100%_test"]
+    assert hits("baker's") == ["The Baker's Dozen"]
+    assert hits("f_off 50%") == ["Half_off 50%"]
 
 
 def test_like_pattern_keeps_wildcards_and_literal_backslash(spark):
