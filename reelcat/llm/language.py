@@ -28,6 +28,9 @@ UNDETERMINED = "und"
 DOCS_PER_LANGUAGE, DICTIONARY_BYTES = 400, 400_000
 #: A text is compressed in parts of so many bytes.
 PART_BYTES = 16_384
+#: What can't be made smaller is stored as it is, whatever the dictionary.  Up to
+#: this length a text without a clear margin is therefore tried written three times.
+SHORT_BYTES = 500
 #: A margin below this rejects a text.
 LEAST_MARGIN = 0.001
 
@@ -74,7 +77,14 @@ def identify_text(text: str | None, dictionaries: tuple[tuple[str, bytes], ...])
     if not text or not dictionaries or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     data = words_of(text)
-    parts = [data[i:i + PART_BYTES] for i in range(0, len(data), PART_BYTES)]
+    found = smallest([data[i:i + PART_BYTES] for i in range(0, len(data), PART_BYTES)], dictionaries)
+    if found[1] < LEAST_MARGIN and len(data) <= SHORT_BYTES:
+        found = smallest([data * 3], dictionaries)
+    return found
+
+
+def smallest(parts: list[bytes], dictionaries: tuple[tuple[str, bytes], ...]) -> tuple[str, float]:
+    """The language whose dictionary makes the parts smallest, and its margin."""
     sizes = sorted((sum(len(c.compress(p)) for p in parts), lang) for lang, c in compressors(dictionaries))
     return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
