@@ -26,20 +26,6 @@ def concat_text(*parts: Column | str) -> Column:
     return F.concat_ws("", *[col_of(p) for p in parts])
 
 
-def normalize_text(c: Column | str, case: str | None = None, trim: bool = False) -> Column:
-    c = col_of(c)
-    if trim:
-        c = F.trim(c)
-    if case == "upper":
-        c = F.upper(c)
-    elif case == "lower":
-        c = F.lower(c)
-    return c
-
-
-def like_literal(text: str) -> str:
-    """Escape ``text`` so that LIKE matches it literally (escape char '\\')."""
-    return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
 
 
 def like_live(text: str) -> str:
@@ -103,18 +89,21 @@ def format_cents(c: Column | str) -> Column:
 
 
 def movie_key(title: Column | str, year: Column | str) -> Column:
-    """The 'title|year' token that identifies a movie in bulk actions."""
-    return F.concat_ws("|", col_of(title), col_of(year).cast("string"))
+    """The 'title|year' token that identifies a movie in bulk actions; a
+    missing part is empty."""
+    return concat_text(col_of(title), F.lit("|"), col_of(year).cast("string"))
 
 
 def movie_key_title(token: Column | str) -> Column:
-    """Title part of a key token: everything before the last bar."""
-    return F.regexp_extract(col_of(token), r"^(.*)\|([^|]*)$", 1)
+    """Title part of a key token: everything before the last bar; NULL if empty."""
+    token = col_of(token)
+    year = F.substring_index(token, "|", -1)
+    return blank_to_null(F.substring(token, F.lit(1), F.char_length(token) - F.char_length(year) - 1))
 
 
 def movie_key_year(token: Column | str) -> Column:
     """Year part of a key token (after the last bar); NULL if not a number."""
-    return F.regexp_extract(col_of(token), r"^(.*)\|([^|]*)$", 2).try_cast("int")
+    return F.substring_index(col_of(token), "|", -1).try_cast("int")
 
 
 def title_year(title: Column | str, year: Column | str) -> Column:

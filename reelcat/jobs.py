@@ -8,13 +8,15 @@ results read back from what they wrote.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.plans import (arrivals, day, execs, keywords, lists, movies, nested, payroll, portfolio, quality,
-                           reports, search, sql_functions, starplays, stars, stats)
+                           repairs, reports, search, sql_functions, starplays, stars, stats)
 from reelcat.plans.search import MovieSearch
-from reelcat.session import work_folder
+from reelcat.session import materialize, temporary_results, work_folder
 from reelcat.sources import jdbc, schemas, snapshot, store
 from reelcat.sources.catalog import load_catalog, read_batch, table_path
 from reelcat.streaming import feeds
@@ -25,6 +27,20 @@ DEFAULT_SEED = 20260101
 #: The studio that the single-studio pages show by default.
 DEFAULT_STUDIO = "Lanternfield Pictures"
 
+#: The star whose movies are listed by default.
+DEFAULT_STAR = "Ysolde Marrowin"
+
+
+def keeps_only_outputs(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For jobs whose result is read back from their outputs: their intermediate
+    tables are removed at the end."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with temporary_results(spark):
+            return job(spark, *args, **options)
+
+    return run
+
 
 def movie_cast_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every fully linked movie with producer, studio president, credit count and cast,
@@ -219,6 +235,7 @@ def _day_out(spark: SparkSession, cat, batches: dict, *parts) -> str:
     return _out(spark, "catalog_change_day", *parts, state)
 
 
+@keeps_only_outputs
 def build_studio_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Build and write the nested studio table (a rerun writes a new version
     that replaces the previous one)."""
@@ -227,6 +244,7 @@ def build_studio_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
                                schemas.STUDIOINFO)
 
 
+@keeps_only_outputs
 def build_exec_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Build and write the nested executive table."""
     built = nested.build_exec_info(load_catalog(spark, folder), seed)
@@ -234,6 +252,7 @@ def build_exec_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED)
                                schemas.MOVIEEXECINFO)
 
 
+@keeps_only_outputs
 def insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     """Insert the new-star batch with the fill rules and write the new moviestar table."""
@@ -242,6 +261,7 @@ def insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NO
     return store.replace_table(table, f"{_out(spark, 'insert_stars', folder, now, seed)}/moviestar")
 
 
+@keeps_only_outputs
 def insert_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Insert the movie batch with the fill rules and write the new movie table."""
     cat = load_catalog(spark, folder)
@@ -249,6 +269,7 @@ def insert_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     return store.replace_table(table, f"{_out(spark, 'insert_movies', folder, seed)}/movie")
 
 
+@keeps_only_outputs
 def update_execs(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Apply the executive updates; writes movieexec and the studio table with
     promoted presidents; returns movieexec with promoted_studio."""
@@ -273,6 +294,7 @@ def apply_checked_exec_changes(spark: SparkSession, folder: str) -> DataFrame:
                                     read_batch(spark, folder, "exec_changes"))
 
 
+@keeps_only_outputs
 def insert_starplays(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                      seed: int = DEFAULT_SEED) -> DataFrame:
     """Insert the credit batch through the star-plays rules; writes movie,
@@ -290,6 +312,7 @@ def insert_starplays(spark: SparkSession, folder: str, now: dt.datetime = DEFAUL
     return store.replace_table(report, f"{root}/report")
 
 
+@keeps_only_outputs
 def manage_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Apply the movie form actions; writes the new movie table; returns the
     outcome of every action."""
@@ -300,6 +323,7 @@ def manage_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     return store.replace_table(outcomes, f"{root}/outcomes")
 
 
+@keeps_only_outputs
 def apply_checked_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the movie inserts as given, append the accepted ones to movie and return each
     row's outcome."""
@@ -310,6 +334,7 @@ def apply_checked_movies(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace_table(outcomes, f"{root}/outcomes")
 
 
+@keeps_only_outputs
 def apply_checked_stars(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the new stars, append the accepted ones unfilled to moviestar and return each
     row's outcome."""
@@ -320,6 +345,7 @@ def apply_checked_stars(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace_table(outcomes, f"{root}/outcomes")
 
 
+@keeps_only_outputs
 def apply_checked_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Validate the credit batch (copies of a seq once), append the accepted credits to starsin
     and return each seq's outcome."""
@@ -330,6 +356,7 @@ def apply_checked_credits(spark: SparkSession, folder: str) -> DataFrame:
     return store.replace_table(outcomes, f"{root}/outcomes")
 
 
+@keeps_only_outputs
 def catalog_change_day(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """Run the day's changes as a restartable pipeline and report table sizes."""
@@ -341,6 +368,7 @@ def catalog_change_day(spark: SparkSession, folder: str, now: dt.datetime = DEFA
     return day.table_sizes(final)
 
 
+@keeps_only_outputs
 def nested_info_refresh(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Run the day's changes, then rebuild both nested tables from the
@@ -371,8 +399,100 @@ def stream_insert_starplays(spark: SparkSession, folder: str, now: dt.datetime =
     return feeds.apply_credit_feed(spark, load_catalog(spark, folder), src, out, now, seed)
 
 
+@keeps_only_outputs
+def star_feed_by_submission(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                            seed: int = DEFAULT_SEED, source: str | None = None,
+                            sink: str | None = None) -> DataFrame:
+    """Apply the new-star feed as a stream, each star taking effect when it was
+    submitted, and write the new moviestar table."""
+    src = source or table_path(folder, "star_batch")
+    out = sink or work_folder(spark, "star_feed_by_submission", day.parts_id(folder, src, now, seed))
+    table = feeds.apply_star_feed_by_submission(spark, load_catalog(spark, folder).moviestar, src, out, now, seed)
+    return store.replace_table(table, f"{out}/moviestar")
+
+
+# ---------------------------------------------- nested tables and repairs --
+
+def studio_roster_rows(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The star roster of every studio in the nested studio table, one row per draw."""
+    return nested.studio_rosters(load_catalog(spark, folder), seed)
+
+
+@keeps_only_outputs
+def append_studio_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Build the nested studio table, append the batch's accepted movies to their
+    studios' lists and write it; returns it with the number of new entries."""
+    cat = load_catalog(spark, folder)
+    checked = movies.check_movie_rows(movies.movie_actions(read_batch(spark, folder, "movie_changes"), "insert"),
+                                      cat.movie, cat.studio, cat.movieexec)
+    root = _out(spark, "append_studio_movies", folder, seed)
+    stored = store.replace_table(nested.build_studio_info(cat, seed), f"{root}/before", schemas.STUDIOINFO)
+    grown = nested.append_studio_movies(stored, cat, checked.filter("outcome = 'accepted'"), seed)
+    return store.replace_table(grown, f"{root}/studioinfo")
+
+
+@keeps_only_outputs
+def delete_movies_by_token(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete the movies named by 'title|year' tokens, write the new movie table
+    and return each token's outcome."""
+    table, outcomes = movies.delete_movies_by_token(load_catalog(spark, folder), read_batch(spark, folder, "movie_changes"))
+    root = _out(spark, "delete_movies_by_token", folder)
+    store.replace_table(table, f"{root}/movie", schemas.MOVIE)
+    return store.replace_table(outcomes, f"{root}/outcomes")
+
+
+@keeps_only_outputs
+def repair_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair references that miss their studio or star only by case or blanks,
+    write both tables and list every dangling value."""
+    movie, starsin, found = repairs.repair_references(load_catalog(spark, folder))
+    root = _out(spark, "repair_references", folder)
+    store.replace_table(movie, f"{root}/movie", schemas.MOVIE)
+    store.replace_table(starsin, f"{root}/starsin", schemas.STARSIN)
+    return store.replace_table(found, f"{root}/repairs")
+
+
+@keeps_only_outputs
+def enforce_catalog_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the catalog under its constraints: writes ``accepted/<table>`` and,
+    with their codes, ``rejected/<table>``; returns the rows per table and outcome."""
+    root = _out(spark, "enforce_catalog_constraints", folder)
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        checked = materialize(rows)
+        store.write_version(checked.filter("outcome = 'accepted'").drop("outcome"), f"{root}/accepted/{name}")
+        store.write_version(checked.filter("outcome != 'accepted'"), f"{root}/rejected/{name}")
+        return checked
+
+    return store.replace_table(repairs.enforce_constraints(load_catalog(spark, folder), keep), f"{root}/outcomes")
+
+
+def check_cast_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the credits that keep the age rule and, with their code, those that
+    break it; returns the latter with their number."""
+    checked = repairs.check_cast_ages(load_catalog(spark, folder))
+    root = _out(spark, "check_cast_ages", folder)
+    store.write_version(checked.filter("outcome = 'accepted'").select(*schemas.STARSIN.names), f"{root}/starsin")
+    rejected = store.replace_table(checked.filter("outcome != 'accepted'"), f"{root}/rejected")
+    return rejected.groupBy("movietitle", "movieyear", "starname", "age").count().withColumnRenamed("count", "copies")
+
+
+def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stars work together: every pair credited in the same movie, how often and when."""
+    return repairs.costar_pairs(load_catalog(spark, folder))
+
+
 # ------------------------------------------------------- sql and sources --
 
+def star_movies_in_years(spark: SparkSession, folder: str, star: str | None = DEFAULT_STAR,
+                         from_year: int | None = 1990, to_year: int | None = 1999,
+                         sql: str = sql_functions.MOVIES_OF_STAR) -> DataFrame:
+    """One star's movies in a span of years, by a SQL statement over the catalog
+    tables with the values bound as ``:star``, ``:from_year`` and ``:to_year``."""
+    load_catalog(spark, folder).register()
+    return sql_functions.bound_query(spark, sql, {"star": star, "from_year": from_year, "to_year": to_year})
+
+
 def starplays_view(spark: SparkSession, folder: str) -> DataFrame:
     """Who plays in which movie, for credits whose movie and star both exist;
     SQL callers of the session find it as the view ``starplays``."""
@@ -467,6 +587,7 @@ def late_changes(spark: SparkSession, folder: str) -> DataFrame:
                                   for name in arrivals.BATCH_TIMES})
 
 
+@keeps_only_outputs
 def catalog_change_diff(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                         seed: int = DEFAULT_SEED) -> DataFrame:
     """Run (or resume) the day's changes and report, per catalog table, the

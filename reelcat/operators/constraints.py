@@ -122,11 +122,6 @@ def key_exists(batch: DataFrame, table: DataFrame, pairs: list[tuple[str, str]],
         .drop("_there", *[f"_tk{i}" for i in range(len(pairs))])
 
 
-def split_outcomes(checked: DataFrame, name: str = "outcome") -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows)."""
-    ok = col_of(name) == F.lit(ACCEPTED)
-    return checked.filter(ok), checked.filter(~ok)
-
 
 def check_inserts(table: DataFrame, batch: DataFrame, key: list[str], seq: str = "seq",
                   not_null: list[str] = (), predicates: list[Column] = (),

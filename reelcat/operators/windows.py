@@ -1,10 +1,8 @@
 """Row numbering and run lengths.
 
-An unpartitioned window runs in a single task, so numbering a large table
-globally goes through *buckets*: an order-preserving coarse key (the year of a
-movie, the first letters of a name).  Rows are numbered inside their bucket in
-parallel, and each bucket's offset is the running total of the bucket sizes
-before it, computed over one row per bucket.
+An unpartitioned window runs in a single task, so rows are numbered through
+range partitions instead: they are put in order once, saved, counted per
+partition, and every partition's rows are offset by the sizes of those before it.
 """
 
 from __future__ import annotations
@@ -13,61 +11,39 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import col_of
+from reelcat.session import materialize
 
+#: Bits below the partition number in Spark's increasing row ids.
+LOCAL_BITS = 33
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position",
-                bucket: Column | None = None, sizes_from: DataFrame | None = None) -> DataFrame:
-    """Add a global 1-based position in ``order`` (which should end in a
-    unique key).  ``bucket`` ascending, NULL first, must agree with
-    ``order``; without it the numbering runs in one task, which suits bounded
-    inputs such as a change batch.
 
-    The bucket sizes are counted from ``df`` itself, which runs the query
-    behind ``df`` a second time, or from ``sizes_from``: a cheaper DataFrame
-    holding the same rows (an earlier stage that later left joins on unique
-    keys do not change), on which ``bucket`` can be evaluated too."""
-    if bucket is None:
-        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    tagged = df.withColumn("_bucket", bucket)
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    if sizes_from is not None:
-        sizes = sizes_from.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_size"))
-    else:
-        sizes = local.groupBy("_bucket").agg(F.max("_local").alias("_size"))
-    offsets = sizes.select(
-        F.col("_bucket").alias("_bucket_o"),
-        F.coalesce(F.sum("_size").over(
-            Window.orderBy(F.col("_bucket").asc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    # one row per bucket: a small, bounded broadcast
-    joined = local.join(F.broadcast(offsets), local["_bucket"].eqNullSafe(offsets["_bucket_o"]))
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")) \
-        .drop("_bucket", "_local", "_bucket_o", "_offset")
+def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Add a global 1-based position in ``order`` (which should end in a
+    unique key).  The query behind ``df`` runs now and its rows are saved, so
+    neither counting nor reading them runs it again."""
+    placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("_id", F.monotonically_increasing_id())) \
+        .withColumn("_part", F.shiftright("_id", LOCAL_BITS))
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition: a small, bounded broadcast
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_id").bitwiseAND((1 << LOCAL_BITS) - 1)
+    return placed.join(F.broadcast(offsets), "_part") \
+        .withColumn(name, (F.col("_offset") + local + 1).cast("bigint")).drop("_part", "_id", "_offset")
 
 
-def number_in_group(df: DataFrame, by: list[str], order: list[Column], name: str,
-                    split: Column | None = None) -> DataFrame:
-    """1-based position within each group of ``by``.  A hot group can be
-    split by ``split``, an order-preserving coarse key: rows are numbered
-    within (group, split) and offset by the sizes of the group's earlier
-    splits."""
-    if split is None:
-        return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    tagged = df.withColumn("_split", split)
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*by, "_split").orderBy(*order)))
-    sizes = local.groupBy(*by, "_split").agg(F.max("_local").alias("_size"))
-    offsets = sizes.select(
-        *[F.col(k).alias(f"_ok{i}") for i, k in enumerate(by)], F.col("_split").alias("_osplit"),
-        F.coalesce(F.sum("_size").over(
-            Window.partitionBy(*by).orderBy(F.col("_split").asc_nulls_first())
-            .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    cond = [local[k].eqNullSafe(offsets[f"_ok{i}"]) for i, k in enumerate(by)] + \
-        [local["_split"].eqNullSafe(offsets["_osplit"])]
-    joined = local.join(offsets, cond).drop(*[f"_ok{i}" for i in range(len(by))], "_osplit")
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_split", "_local", "_offset")
+def number_in_group(df: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
+    """1-based position within each group of ``by``: the position among all
+    rows less that of the group's first row, so a hot group is spread over
+    many tasks."""
+    numbered = number_rows(df, [*[F.col(b) for b in by], *order], "_number")
+    firsts = numbered.groupBy(*[F.col(b).alias(f"_by{i}") for i, b in enumerate(by)]) \
+        .agg(F.min("_number").alias("_first"))
+    same = [numbered[b].eqNullSafe(firsts[f"_by{i}"]) for i, b in enumerate(by)]
+    return numbered.join(firsts, same) \
+        .withColumn(name, (F.col("_number") - F.col("_first") + 1).cast("int")) \
+        .drop("_number", "_first", *[f"_by{i}" for i in range(len(by))])
 
 
 def run_spans(df: DataFrame, by: list[str], position: str, value: Column | str,

@@ -25,12 +25,11 @@ def exec_keyword_report(cat: Catalog, keywords: DataFrame) -> DataFrame:
     literally (numbered by certno) and their mean net worth; a keyword with no
     match keeps one row of NULLs."""
     execs = cat.movieexec.select("certno", "name", "address", "networth")
-    matches = join_keywords(execs, "address", keywords, "keyword")
+    matches = number_in_group(join_keywords(execs, "address", keywords, "keyword"), ["keyword_no"],
+                              [F.col("certno")], "n")
     means = matches.groupBy("keyword_no").agg(
         exact_mean(F.sum("networth"), F.count("networth"), 2).alias("avg_networth"))
-    numbered = number_in_group(matches, ["keyword_no"], [F.col("certno")], "n",
-                               split=F.shiftright(F.col("certno"), 12))
-    rows = numbered.join(means, "keyword_no")
+    rows = matches.join(means, "keyword_no")
     misses = keywords.join(matches.select("keyword_no").distinct(), "keyword_no", "left_anti") \
         .select("keyword_no", "keyword", F.lit(None).cast("decimal(18,2)").alias("avg_networth"),
                 F.lit(None).cast("int").alias("n"), F.lit(None).cast("bigint").alias("certno"),

@@ -10,12 +10,13 @@ same table on any partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.functions.draws import months_before_year, random_int
 from reelcat.operators.aggregates import collect_ordered, with_empty_list
-from reelcat.operators.joins import lookup_default
+from reelcat.operators.changes import append_nested
+from reelcat.operators.joins import anti_by_keys, lookup_default
 from reelcat.operators.sampling import sample_per_group
 from reelcat.sources import schemas
 from reelcat.sources.catalog import Catalog
@@ -33,6 +34,22 @@ SALARY = (1_000_000, 999_999_999)
 EMPLOYEES = (10, 4_999)
 
 
+def studio_rosters(cat: Catalog, seed: int) -> DataFrame:
+    """The random star roster of every studio as flat rows: 5-15 stars drawn
+    with replacement from all stars, each with a fee and a grade."""
+    drawn = sample_per_group(cat.studio.select("name"), "name", cat.moviestar.select("name"),
+                             "name", *ROSTER, seed, "studioinfo:stars", {"name": "star"})
+    return drawn.select(
+        F.col("name").alias("studio"), F.col("draw_no").cast("int"), F.col("star").alias("name"),
+        random_int(*FEE, seed, "studioinfo:fee", "name", "draw_no").alias("fee"),
+        random_int(*GRADE, seed, "studioinfo:grade", "name", "draw_no").cast("int").alias("grade"))
+
+
+def budget(seed: int) -> Column:
+    """A movie's stand-in budget."""
+    return random_int(*BUDGET, seed, "studioinfo:budget", "title", "year").alias("budget")
+
+
 def build_studio_info(cat: Catalog, seed: int) -> DataFrame:
     """One row per studio: name, address, president ('Unknown' when presno
     is NULL or matches no executive), its movies by year then title (with
@@ -44,19 +61,13 @@ def build_studio_info(cat: Catalog, seed: int) -> DataFrame:
                             .select("title", "year", "studioname", "producerno"),
                             cat.movieexec, ("producerno", "certno"), "name", "producer", UNKNOWN)
     entry = F.struct(F.col("title"), F.col("year"),
-                     random_int(*BUDGET, seed, "studioinfo:budget", "title", "year").alias("budget"),
-                     F.col("producer"))
+                     budget(seed), F.col("producer"))
     movie_lists = collect_ordered(movies, ["studioname"], [F.col("year"), F.col("title")], entry,
                                   "movies", split=F.col("year"))
-    roster = sample_per_group(cat.studio.select("name"), "name", cat.moviestar.select("name"),
-                              "name", *ROSTER, seed, "studioinfo:stars", {"name": "star"})
-    star_entry = F.struct(
-        F.col("star").alias("name"),
-        random_int(*FEE, seed, "studioinfo:fee", "name", "draw_no").alias("fee"),
-        random_int(*GRADE, seed, "studioinfo:grade", "name", "draw_no").cast("int").alias("grade"))
-    star_lists = collect_ordered(roster, ["name"], [F.col("draw_no")], star_entry, "stars")
+    star_lists = collect_ordered(studio_rosters(cat, seed), ["studio"], [F.col("draw_no")],
+                                 F.struct("name", "fee", "grade"), "stars").withColumnRenamed("studio", "_sn")
     out = studios.join(movie_lists, studios["name"] == movie_lists["studioname"], "left") \
-        .join(star_lists.withColumnRenamed("name", "_sn"), F.col("name") == F.col("_sn"), "left")
+        .join(star_lists, F.col("name") == F.col("_sn"), "left")
     movie_type = schemas.STUDIOINFO["movies"].dataType.elementType.simpleString()
     star_type = schemas.STUDIOINFO["stars"].dataType.elementType.simpleString()
     return out.select("name", "address", "president",
@@ -64,6 +75,21 @@ def build_studio_info(cat: Catalog, seed: int) -> DataFrame:
                       with_empty_list("stars", star_type).alias("stars")).to(schemas.STUDIOINFO)
 
 
+def append_studio_movies(studioinfo: DataFrame, cat: Catalog, accepted: DataFrame, seed: int) -> DataFrame:
+    """The nested studio table with newly accepted movies (seq, title, year,
+    studioname, producerno) after the entries already there, in seq order, and
+    ``appended``, how many each studio gained.  A movie that its studio
+    already lists is not added again; stored entries stay as they are."""
+    listed = studioinfo.select(F.col("name").alias("studioname"), F.explode("movies").alias("_m")) \
+        .select("studioname", "_m.title", "_m.year")
+    fresh = anti_by_keys(accepted.filter(F.col("studioname").isNotNull()), listed, ["studioname", "title", "year"])
+    named = lookup_default(fresh, cat.movieexec, ("producerno", "certno"), "name", "producer", UNKNOWN)
+    entry = F.struct(F.col("title"), F.col("year"), budget(seed), F.col("producer"))
+    grown = append_nested(studioinfo.withColumn("_before", F.size("movies")), named, ("name", "studioname"),
+                          "movies", entry, [F.col("seq")])
+    return grown.withColumn("appended", (F.size("movies") - F.col("_before")).cast("bigint")).drop("_before")
+
+
 def build_exec_info(cat: Catalog, seed: int) -> DataFrame:
     """One row per executive (executives sharing a name stay separate):
     certno, name, address, net worth, the movies they produce by year then

@@ -14,6 +14,8 @@ from reelcat.sources.catalog import Catalog
 #: Shown on every line of a list that is empty ("none").
 NONE_MARK = "없음"
 
+LINE_BLOCK = 10_000
+
 
 def align_list(items: Column, length: Column, empty: str = NONE_MARK) -> Column:
     """Bring a list to ``length`` entries: an empty list repeats ``empty``, a
@@ -27,40 +29,32 @@ def align_list(items: Column, length: Column, empty: str = NONE_MARK) -> Column:
 def _numbered(items: DataFrame, owner: str, order: list[Column], value: Column,
               split: Column) -> tuple[DataFrame, DataFrame]:
     """(owner, pos, value, run): the owner's entries numbered from 0 in order,
-    and on the first entry of each run of equal entries the run's length;
-    plus the size, first and last entry of each (owner, split) part.
-
-    Entries are numbered inside (owner, split) parts in parallel and offset by
-    the sizes of the owner's earlier parts, so a prolific owner is spread over
-    many tasks.  The lists are sorted on keys that determine the entry, so
-    equal entries are adjacent and fall in one part, so a run's length is the
-    distance to the next run's start within the part; every window shares the
-    numbering's partitioning, so one shuffle serves them all.
+    and on the first of equal entries their number; plus the size, first and
+    last entry of each (owner, split) part.
+
+    The lists are sorted on keys that determine the entry, so equal entries
+    are adjacent: they are counted first, and the running sum of the counts
+    gives each its place.  Sums run inside (owner, split) parts in parallel and
+    are offset by the sizes of the owner's earlier parts, so a prolific owner is
+    spread over many tasks.
     """
-    rows = items.filter(F.col(owner).isNotNull()).select(
-        F.col(owner).alias("owner"), split.alias("_split"), value.alias("value"),
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)])
-    part = Window.partitionBy("owner", "_split")
-    ordered = part.orderBy(*[F.col(f"_o{i}") for i in range(len(order))])
-    local = rows.withColumn("_local", F.row_number().over(ordered)) \
-        .withColumn("_first", F.coalesce(~F.col("value").eqNullSafe(F.lag("value").over(ordered)),
-                                         F.lit(True)))
-    # backwards, so that each row adds to a running minimum
-    later = part.orderBy(F.col("_local").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    local = local.withColumn("_next", F.min(F.when(F.col("_first"), F.col("_local"))).over(later)) \
-        .withColumn("_count", F.count(F.lit(1)).over(part))
-    sizes = local.groupBy("owner", "_split").agg(
-        F.max("_local").alias("_size"), F.first("value").alias("_one"),
-        F.max_by("value", "_local").alias("_last"))
+    keys = [f"_o{i}" for i in range(len(order))]
+    counted = items.filter(F.col(owner).isNotNull()).groupBy(
+        F.col(owner).alias("owner"), split.alias("_split"), *[o.alias(k) for o, k in zip(order, keys)],
+        value.alias("value")).agg(F.count(F.lit(1)).alias("_copies"))
+    sizes = counted.groupBy("owner", "_split").agg(
+        F.sum("_copies").alias("_size"), F.min_by("value", F.struct(*keys)).alias("_one"),
+        F.max_by("value", F.struct(*keys)).alias("_last"))
     offsets = sizes.select(F.col("owner").alias("_ow"), F.col("_split").alias("_sp"), F.coalesce(
         F.sum("_size").over(Window.partitionBy("owner").orderBy("_split")
                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    earlier = Window.partitionBy("owner", "_split").orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    local = counted.withColumn("_before", F.coalesce(F.sum("_copies").over(earlier), F.lit(0)))
     joined = local.join(offsets, (local["owner"] == offsets["_ow"])
                         & local["_split"].eqNullSafe(offsets["_sp"]))
-    entries = joined.select(
-        "owner", (F.col("_off") + F.col("_local") - 1).cast("int").alias("pos"), "value",
-        F.when(F.col("_first"), F.coalesce(F.col("_next"), F.col("_count") + 1) - F.col("_local"))
-        .cast("int").alias("run"))
+    entries = joined.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_copies") - 1))).select(
+        "owner", (F.col("_off") + F.col("_before") + F.col("_copy")).cast("int").alias("pos"), "value",
+        F.when(F.col("_copy") == 0, F.col("_copies")).cast("int").alias("run"))
     return entries, sizes
 
 
@@ -106,13 +100,13 @@ def exec_portfolio(cat: Catalog) -> DataFrame:
     line, so the lines of the busiest executive spread over all tasks.
     """
     execs = cat.movieexec.select("certno", "name", "address")
-    ranked = number_rows(execs, [F.col("name").asc_nulls_last(), F.col("certno")], "rank",
-                         bucket=F.struct(F.col("name").isNull(), F.substring(F.col("name"), 1, 1)))
+    ranked = number_rows(execs, [F.col("name").asc_nulls_last(), F.col("certno")], "rank")
     led = _numbered(cat.studio.filter(F.col("presno").isNotNull()), "presno", [F.col("name")],
                     F.col("name"), F.lit(0))
     made = _numbered(cat.movie.filter(F.col("producerno").isNotNull()), "producerno",
                      [F.col("year"), F.col("title")], title_year("title", "year"), F.col("year"))
-    acted = _numbered(cat.starsin, "starname", [F.col("movieyear"), F.col("movietitle")],
+    credits = cat.starsin.join(execs, cat.starsin["starname"] == execs["name"], "left_semi")
+    acted = _numbered(credits, "starname", [F.col("movieyear"), F.col("movietitle")],
                       title_year("movietitle", "movieyear"), F.col("movieyear"))
     lists = {"studio": ("certno", led), "produced": ("certno", made), "acted": ("name", acted)}
     info = ranked
@@ -121,8 +115,11 @@ def exec_portfolio(cat: Catalog) -> DataFrame:
         info = info.join(summary, info[key] == summary[f"_{tag}_owner"], "left") \
             .drop(f"_{tag}_owner")
     size = F.greatest(*[F.coalesce(F.col(f"{t}_n"), F.lit(0)) for t in lists], F.lit(1))
-    grid = info.withColumn("_L", size.cast("int")) \
-        .withColumn("line", F.explode(F.sequence(F.lit(0), F.col("_L") - 1)))
+    # lines are made in blocks, so that no executive needs one array of all lines
+    block = F.explode(F.sequence(F.lit(0), F.col("_L") - 1, F.lit(LINE_BLOCK)))
+    lines = F.sequence(F.col("_block"), F.least(F.col("_L"), F.col("_block") + LINE_BLOCK) - 1)
+    grid = info.withColumn("_L", size.cast("int")).withColumn("_block", block) \
+        .withColumn("line", F.explode(lines))
     for tag, (key, (items, _)) in lists.items():
         grid = _grid_column(grid, items, key, tag, tag)
     return grid.select("rank", "certno", "name", "address", F.col("line").cast("int"),

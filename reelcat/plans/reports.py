@@ -55,9 +55,7 @@ def movie_cast_report(cat: Catalog) -> DataFrame:
     report = with_names.select("title", "year", "length", "producer", "boss", "actor_cnt",
                                actors.alias("actors"))
     order = [F.col("year").asc(), F.col("length").asc_nulls_last(), F.col("title").asc()]
-    # the left joins above keep one row per linked movie, so the linked movies
-    # give the year sizes without running the cast aggregation twice
-    ranked = number_rows(report, order, "position", bucket=F.col("year"), sizes_from=linked)
+    ranked = number_rows(report, order)
     return ranked.select("position", "title", "year", "length", "producer", "boss",
                          "actor_cnt", "actors").orderBy("position")
 
@@ -93,8 +91,7 @@ def studio_movie_counts(cat: Catalog) -> DataFrame:
     studios = cat.studio.select("name")
     counts = group_count(cat.movie.filter(F.col("studioname").isNotNull()), ["studioname"])
     joined = studios.join(counts, studios["name"] == counts["studioname"]).select("name", "cnt")
-    ranked = number_rows(joined, [F.col("name")], "position",
-                         bucket=F.substring(F.col("name"), 1, 1))
+    ranked = number_rows(joined, [F.col("name")])
     return ranked.select("position", "name", "cnt").orderBy("position")
 
 
@@ -138,14 +135,17 @@ union all select 5, '재산액수', worth from d
 """
 
 
-def studio_movies(cat: Catalog, studio_name: str) -> DataFrame:
-    """One studio's movies that have a known producer, with the producer's
-    name, ordered by year then title."""
+def produced_movies(cat: Catalog, studio_name: str) -> DataFrame:
+    """One studio's movies that have a known producer, with the producer's name."""
     movies = cat.movie.filter(F.col("studioname") == F.lit(studio_name))
     producer = cat.movieexec.select("certno", F.col("name").alias("producer"))
-    joined = movies.join(producer, movies["producerno"] == producer["certno"]) \
+    return movies.join(producer, movies["producerno"] == producer["certno"]) \
         .select("title", "year", "length", "producer")
-    ranked = number_rows(joined, [F.col("year"), F.col("title")], "position", bucket=F.col("year"))
+
+
+def studio_movies(cat: Catalog, studio_name: str) -> DataFrame:
+    """``produced_movies`` ordered by year then title."""
+    ranked = number_rows(produced_movies(cat, studio_name), [F.col("year"), F.col("title")])
     return ranked.select("position", "title", "year", "length", "producer").orderBy("position")
 
 

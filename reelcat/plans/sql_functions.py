@@ -46,6 +46,23 @@ WHERE studioname = :studio AND title LIKE :pattern ESCAPE '!'
 """
 
 
+#: One star's movies in a span of years.
+MOVIES_OF_STAR = """
+SELECT m.title, m.year, m.length, m.studioname, e.name AS producer
+FROM movie m LEFT JOIN movieexec e ON e.certno = m.producerno
+WHERE m.year BETWEEN :from_year AND :to_year
+  AND EXISTS (SELECT 1 FROM starsin c
+              WHERE c.movietitle = m.title AND c.movieyear = m.year AND c.starname = :star)
+"""
+
+STAR_MOVIES_IN_YEARS_SQL = """
+select distinct m.title, m.year, m.length, m.studioname, e.name as producer
+from starsin c join movie m on m.title = c.movietitle and m.year = c.movieyear
+left join movieexec e on e.certno = m.producerno
+where c.starname = 'Ysolde Marrowin' and m.year >= 1990 and m.year <= 1999
+"""
+
+
 def register_exec_name(spark: SparkSession, movieexec: DataFrame) -> None:
     movieexec.createOrReplaceTempView("movieexec")
     spark.sql(EXEC_NAME_FUNCTION)

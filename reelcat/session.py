@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "reelcat", extra: dict | None = None) -> SparkSession:
     """A session tuned for the catalog jobs: AQE on (coalescing and skew-join
-    splitting for the hot studio, executive and star), UTC, no web UI."""
+    splitting for the hot studio, executive and star), UTC, no web UI.  The
+    number of shuffle partitions is the cluster's own unless it is given."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -22,6 +26,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
@@ -38,6 +44,11 @@ OUTPUT_DIR = "spark.reelcat.outputDir"
 LOCAL_ROOT = "spark.reelcat.localCheckpointRoot"
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process (``local[...]``)."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -51,7 +62,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_ROOT, None)
             or sc.getCheckpointDir())
     if not root:
-        if not sc.master.startswith("local"):
+        if not runs_in_one_process(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="reelcat-checkpoints-")
         # remembered, so every later call in this session uses the same folder
@@ -70,13 +81,34 @@ def work_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+#: Folders that ``materialize`` made since the innermost ``temporary_results`` began.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_results", default=None)
+
+
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Remove the results materialized inside this block when it ends.  What is
+    read later must have been written elsewhere by then."""
+    made: list[str] = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a batch-sized intermediate result that later steps
-    read several times: it is written as a Parquet table in a new folder below
+    """Cut the lineage of an intermediate result that later steps read
+    several times: it is written as a Parquet table in a new folder below
     the shared output root and read back, so each reuse reads the saved rows
     instead of recomputing (and re-planning) the whole chain, and a lost
     executor's share is re-read rather than recomputed."""
     spark = df.sparkSession
     path = work_folder(spark, "_intermediate", uuid.uuid4().hex)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

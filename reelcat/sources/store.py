@@ -31,14 +31,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def total_bytes(spark: SparkSession, paths: list[str]) -> int:
-    """Total length of the given files."""
-    total = 0
-    for path in paths:
-        fs, jpath = _fs(spark, path)
-        total += int(fs.getFileStatus(jpath).getLen())
-    return total
-
 
 def files_state(df: DataFrame) -> list[str]:
     """Name, length and modification time of the files behind a table, in

@@ -100,6 +100,20 @@ def apply_star_feed(spark: SparkSession, moviestar: DataFrame, source: str, sink
     return old.unionByName(epoch_parts(spark, added, STAR_ROW))
 
 
+def apply_star_feed_by_submission(spark: SparkSession, moviestar: DataFrame, source: str, sink: str,
+                                  now: dt.datetime, seed: int) -> DataFrame:
+    """Receive the feed at ``source`` and return the moviestar table with its
+    stars in the order of their submission.
+
+    A row may arrive long after rows submitted later, and then moves them all
+    one place on.  So the stream only keeps what arrives, once per epoch, and
+    the order is made from all rows received over all runs."""
+    received = f"{sink}/received"
+    run_feed(spark, source, schemas.STAR_BATCH, f"{sink}/_checkpoint",
+             lambda batch, epoch: write_epoch(spark, received, epoch, batch))
+    return stars.stars_by_submission(moviestar, epoch_parts(spark, received, schemas.STAR_BATCH), now, seed)
+
+
 def apply_credit_feed(spark: SparkSession, cat: Catalog, source: str, sink: str,
                       now: dt.datetime, seed: int) -> DataFrame:
     """Insert the credits of the feed at ``source`` through the star-plays

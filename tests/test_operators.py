@@ -95,12 +95,12 @@ def test_movie_key_splits_at_last_bar(spark):
     assert (row.k, row.t, row.y) == ("Either|Or|1999", "Either|Or", 1999)
 
 
-def test_bucketed_numbering_equals_global_row_number(spark):
+def test_numbering_equals_global_row_number(spark):
     rng = random.Random(3)
     rows = [(rng.randint(1900, 1910), rng.choice(["a", "b", None]), i) for i in range(400)]
     df = spark.createDataFrame(rows, "y int, t string, id int")
     order = [F.col("y"), F.col("t").asc_nulls_last(), F.col("id")]
-    got = number_rows(df, order, "pos", bucket=F.col("y")).select("id", "pos")
+    got = number_rows(df, order, "pos").select("id", "pos")
     want = df.withColumn("pos", F.row_number().over(Window.orderBy(*order))).select("id", "pos")
     assert sorted(got.collect()) == sorted(want.collect())
 
@@ -110,7 +110,7 @@ def test_split_numbering_equals_grouped_row_number(spark):
     rows = [(rng.choice([1, 2, 2, 2]), rng.randint(0, 50000), i) for i in range(500)]
     df = spark.createDataFrame(rows, "g int, k int, id int")
     order = [F.col("k"), F.col("id")]
-    got = number_in_group(df, ["g"], order, "n", split=F.shiftright(F.col("k"), 12))
+    got = number_in_group(df, ["g"], order, "n")
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 import pytest
 
 from reelcat import jobs
+from reelcat.plans import reports
+from reelcat.sources.catalog import load_catalog
 from tests.compare import spark_rows
 
 REPORTS = [
@@ -28,7 +30,7 @@ def test_no_python_and_no_cartesian_product(spark, small, job):
 
 
 def test_studio_filter_and_columns_reach_the_scan(spark, small):
-    plan = plan_text(jobs.studio_movies(spark, small))
+    plan = plan_text(reports.produced_movies(load_catalog(spark, small), jobs.DEFAULT_STUDIO))
     assert "PushedFilters: [IsNotNull(studioname), EqualTo(studioname,Lanternfield Pictures)" in plan
     assert "ReadSchema: struct<title:string,year:int,length:int,studioname:string,producerno:bigint>" \
         in plan or "ReadSchema: struct<title:string,year:int,length:int,studioname:string," in plan
