@@ -106,8 +106,8 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that hold no window of any item."""
     hits = find_passages(docs, items, window).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
-    return docs.join(tables.sized_broadcast(hits), F.col("doc_id").eqNullSafe(F.col("hit_id"))
-                     & (tables.text_key() == F.col("hit_key")), "left_anti")
+    return docs.join(tables.sized_broadcast(hits), F.col("doc_id").eqNullSafe(hits["hit_id"])
+                     & (tables.text_key() == hits["hit_key"]), "left_anti")
 
 
 def report_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -107,10 +107,19 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str]) -
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """The documents whose language is clear; NULL texts, texts without letters
-    and texts with a narrow margin go."""
-    found = identify(docs, fit(labelled), docs.columns)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_margin)).select(docs.columns)
+    """The documents whose language is clear, with all their columns; NULL texts,
+    texts without letters and texts with a narrow margin go."""
+    known = tuple(sorted(fit(labelled).items()))
+
+    def is_clear(text: str) -> bool:
+        lang, margin = identify_text(text, known)
+        return lang != UNDETERMINED and margin >= least_margin
+
+    def clear(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in tables.slices(batches):
+            yield batch.filter(pa.array(map(is_clear, tables.texts(batch)), pa.bool_()))
+
+    return docs.mapInArrow(clear, docs.schema)
 
 
 def is_held_out() -> Column:

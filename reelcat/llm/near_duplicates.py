@@ -216,7 +216,7 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without all but the first document of each group."""
     dropped = find_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(tables.sized_broadcast(materialize(dropped)), "doc_id", "left_anti")
+    return docs.join(tables.sized_broadcast(materialize(dropped)), "doc_id", "left_anti").select(docs.columns)
 
 
 def label_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -239,3 +239,17 @@ def test_empty_tables(spark, nothing):
                   repeats.remove_repeats(nothing), sharding.shard_documents(nothing), personal_data.report_spans(nothing),
                   language.keep_identified(nothing, nothing), bpe.encode_documents(nothing, bpe.default_vocabulary())):
         assert found.count() == 0
+
+
+def test_filters_keep_columns_named_like_their_own(spark):
+    rng = random.Random(8)
+    rows = [(i, (f"{sentence(rng, 30)}" if i % 2 else " ".join(rng.choice(["der", "und", "nicht", "wird", "haus"]) for _ in range(30))),
+             "ka" if i % 2 else "de", f"l{i}", f"s{i}", i, -i) for i in range(40)]
+    rows += [(90, None, None, "l", "s", 1, 1), (91, "12 34", None, "l", "s", 1, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string, score string, hit_id long, hit_key long")
+    kept = language.keep_identified(docs, docs)
+    assert kept.schema == docs.schema and sorted(map(tuple, kept.collect())) == rows[:40]
+    items = spark.createDataFrame([("x", " ".join(rows[1][1].split()[4:20]))], "item_id string, text string")
+    clean = decontamination.drop_contaminated(docs.where("doc_id < 40"), items)
+    assert sorted(map(tuple, clean.collect())) == rows[:1] + rows[2:40]
+    assert near_duplicates.drop_near_duplicates(docs).columns == docs.columns
