@@ -4,8 +4,8 @@ Each language has a raw-content zstandard dictionary made of labelled texts.  A
 text is compressed once with every dictionary, in parts short enough for the
 dictionary to matter throughout, and belongs to the language that makes it
 smallest.  Only lower-cased words count: capitals, digits and marks say little
-about the language but cost bytes.  The margin to the next language, as a share of its size, is the
-score; a narrow margin rejects the text.
+about the language but cost bytes.  The margin to the next language, as a share
+of its size, is the score; a narrow margin rejects the text.
 
 NULL texts and texts without a letter are ``und`` (undetermined) with score 0.
 """
@@ -46,15 +46,20 @@ def fit(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> dict
     """Dictionaries by language from (doc_id, text, lang) rows.
 
     Made from a bounded sample: the ``docs_per_language`` texts of each
-    language that a hash of their id puts first, up to DICTIONARY_BYTES."""
+    language that a hash of their id puts first, up to DICTIONARY_BYTES.  Of
+    texts that share an id and language the first in order stands for all."""
     named = labelled.where("lang is not null and doc_id is not null and text is not null")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (named.select("doc_id", "lang").withColumn("place", F.row_number().over(first))
-           .where(F.col("place") <= docs_per_language).select("doc_id", "lang"))
-    rows = named.select("doc_id", "lang", F.substring("text", 1, DICTIONARY_BYTES).alias("text")).join(
-        F.broadcast(ids), ["doc_id", "lang"], "left_semi")
+    # only ids whose hash lies well within reach of the first places are put in order
+    sizes = named.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))  # one row a language
+    place = F.xxhash64("doc_id")
+    near = (named.join(F.broadcast(sizes), "lang").where(place / 2.0**64 + 0.5 <= 2.0 * docs_per_language / F.col("ids"))
+            .select("doc_id", "lang").distinct())
+    first = Window.partitionBy("lang").orderBy(place, "doc_id")
+    ids = near.withColumn("place", F.row_number().over(first)).where(F.col("place") <= docs_per_language).drop("place")
+    rows = (named.join(F.broadcast(ids), ["doc_id", "lang"], "left_semi").groupBy("doc_id", "lang")
+            .agg(F.min(F.substring("text", 1, DICTIONARY_BYTES)).alias("text")))
     samples: dict[str, list[bytes]] = {}
-    for row in rows.orderBy(F.xxhash64("doc_id"), "text").toLocalIterator():
+    for row in rows.orderBy(place, "doc_id").toLocalIterator():
         taken = samples.setdefault(row.lang, [])
         if sum(map(len, taken)) < DICTIONARY_BYTES:
             taken.append(words_of(row.text))
