@@ -222,17 +222,17 @@ def movie_cast_lists(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_NOW = dt.datetime(2026, 12, 31, 0, 0, 0)
 
 
-def _out(spark: SparkSession, job: str, *parts) -> str:
-    """The run folder of a job: below the output root, named by the inputs, parameters and
-    code."""
-    return work_folder(spark, job, day.run_id(*parts))
+def _out(spark: SparkSession, job: str) -> str:
+    """The folder of a job's tables: ``<output root>/<job>``, so that other jobs find the newest
+    version of each (``store.read_latest``)."""
+    return work_folder(spark, job)
 
 
 def _day_out(spark: SparkSession, cat, batches: dict, *parts) -> str:
     """The run folder of a day of changes.  It is named by the files of all
     tables that the day reads, so new data in the same folder is a new day."""
     state = [store.files_state(df) for df in (*cat.tables().values(), *batches.values())]
-    return _out(spark, "catalog_change_day", *parts, state)
+    return work_folder(spark, "catalog_change_day", day.run_id(*parts, state))
 
 
 @keeps_only_outputs
@@ -240,7 +240,7 @@ def build_studio_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
     """Build and write the nested studio table (a rerun writes a new version
     that replaces the previous one)."""
     built = nested.build_studio_info(load_catalog(spark, folder), seed)
-    return store.replace_table(built, f"{_out(spark, 'studioinfo', folder)}/studioinfo",
+    return store.replace_table(built, f"{_out(spark, 'studioinfo')}/studioinfo",
                                schemas.STUDIOINFO)
 
 
@@ -248,7 +248,7 @@ def build_studio_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
 def build_exec_info(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Build and write the nested executive table."""
     built = nested.build_exec_info(load_catalog(spark, folder), seed)
-    return store.replace_table(built, f"{_out(spark, 'movieexecinfo', folder)}/movieexecinfo",
+    return store.replace_table(built, f"{_out(spark, 'movieexecinfo')}/movieexecinfo",
                                schemas.MOVIEEXECINFO)
 
 
@@ -258,7 +258,7 @@ def insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NO
     """Insert the new-star batch with the fill rules and write the new moviestar table."""
     cat = load_catalog(spark, folder)
     table = stars.insert_stars(cat.moviestar, read_batch(spark, folder, "star_batch"), now, seed)
-    return store.replace_table(table, f"{_out(spark, 'insert_stars', folder, now, seed)}/moviestar")
+    return store.replace_table(table, f"{_out(spark, 'insert_stars')}/moviestar")
 
 
 @keeps_only_outputs
@@ -266,7 +266,7 @@ def insert_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     """Insert the movie batch with the fill rules and write the new movie table."""
     cat = load_catalog(spark, folder)
     table = movies.insert_movies(cat, read_batch(spark, folder, "movie_changes"), seed)
-    return store.replace_table(table, f"{_out(spark, 'insert_movies', folder, seed)}/movie")
+    return store.replace_table(table, f"{_out(spark, 'insert_movies')}/movie")
 
 
 @keeps_only_outputs
@@ -275,7 +275,7 @@ def update_execs(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     promoted presidents; returns movieexec with promoted_studio."""
     cat = load_catalog(spark, folder)
     new_execs, new_studio = execs.update_execs(cat, read_batch(spark, folder, "exec_changes"), seed)
-    root = _out(spark, "update_execs", folder, seed)
+    root = _out(spark, "update_execs")
     store.replace_table(new_studio, f"{root}/studio", schemas.STUDIO)
     return store.replace_table(new_execs, f"{root}/movieexec")
 
@@ -302,7 +302,7 @@ def insert_starplays(spark: SparkSession, folder: str, now: dt.datetime = DEFAUL
     cat = load_catalog(spark, folder)
     added_movies, added_stars, added_credits, report = starplays.insert_starplays(
         cat, read_batch(spark, folder, "credit_batch"), now, seed)
-    root = _out(spark, "insert_starplays", folder, now, seed)
+    root = _out(spark, "insert_starplays")
     store.replace_table(cat.movie.unionByName(added_movies.select(*movies.MOVIE_COLUMNS)),
                         f"{root}/movie", schemas.MOVIE)
     store.replace_table(cat.moviestar.unionByName(added_stars.select(*stars.STAR_COLUMNS)),
@@ -318,7 +318,7 @@ def manage_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) ->
     outcome of every action."""
     cat = load_catalog(spark, folder)
     table, outcomes = movies.manage_movies(cat, read_batch(spark, folder, "movie_changes"), seed)
-    root = _out(spark, "manage_movies", folder, seed)
+    root = _out(spark, "manage_movies")
     store.replace_table(table, f"{root}/movie", schemas.MOVIE)
     return store.replace_table(outcomes, f"{root}/outcomes")
 
@@ -329,7 +329,7 @@ def apply_checked_movies(spark: SparkSession, folder: str) -> DataFrame:
     row's outcome."""
     cat = load_catalog(spark, folder)
     table, outcomes = movies.apply_checked_movies(cat, read_batch(spark, folder, "movie_changes"))
-    root = _out(spark, "apply_checked_movies", folder)
+    root = _out(spark, "apply_checked_movies")
     store.replace_table(table, f"{root}/movie", schemas.MOVIE)
     return store.replace_table(outcomes, f"{root}/outcomes")
 
@@ -340,7 +340,7 @@ def apply_checked_stars(spark: SparkSession, folder: str) -> DataFrame:
     row's outcome."""
     cat = load_catalog(spark, folder)
     table, outcomes = stars.apply_checked_stars(cat.moviestar, read_batch(spark, folder, "star_batch"))
-    root = _out(spark, "apply_checked_stars", folder)
+    root = _out(spark, "apply_checked_stars")
     store.replace_table(table, f"{root}/moviestar", schemas.MOVIESTAR)
     return store.replace_table(outcomes, f"{root}/outcomes")
 
@@ -351,7 +351,7 @@ def apply_checked_credits(spark: SparkSession, folder: str) -> DataFrame:
     and return each seq's outcome."""
     cat = load_catalog(spark, folder)
     table, outcomes = starplays.apply_checked_credits(cat, read_batch(spark, folder, "credit_batch"))
-    root = _out(spark, "apply_checked_credits", folder)
+    root = _out(spark, "apply_checked_credits")
     store.replace_table(table, f"{root}/starsin", schemas.STARSIN)
     return store.replace_table(outcomes, f"{root}/outcomes")
 
@@ -425,7 +425,7 @@ def append_studio_movies(spark: SparkSession, folder: str, seed: int = DEFAULT_S
     cat = load_catalog(spark, folder)
     checked = movies.check_movie_rows(movies.movie_actions(read_batch(spark, folder, "movie_changes"), "insert"),
                                       cat.movie, cat.studio, cat.movieexec)
-    root = _out(spark, "append_studio_movies", folder, seed)
+    root = _out(spark, "append_studio_movies")
     stored = store.replace_table(nested.build_studio_info(cat, seed), f"{root}/before", schemas.STUDIOINFO)
     grown = nested.append_studio_movies(stored, cat, checked.filter("outcome = 'accepted'"), seed)
     return store.replace_table(grown, f"{root}/studioinfo")
@@ -436,7 +436,7 @@ def delete_movies_by_token(spark: SparkSession, folder: str) -> DataFrame:
     """Delete the movies named by 'title|year' tokens, write the new movie table
     and return each token's outcome."""
     table, outcomes = movies.delete_movies_by_token(load_catalog(spark, folder), read_batch(spark, folder, "movie_changes"))
-    root = _out(spark, "delete_movies_by_token", folder)
+    root = _out(spark, "delete_movies_by_token")
     store.replace_table(table, f"{root}/movie", schemas.MOVIE)
     return store.replace_table(outcomes, f"{root}/outcomes")
 
@@ -446,7 +446,7 @@ def repair_references(spark: SparkSession, folder: str) -> DataFrame:
     """Repair references that miss their studio or star only by case or blanks,
     write both tables and list every dangling value."""
     movie, starsin, found = repairs.repair_references(load_catalog(spark, folder))
-    root = _out(spark, "repair_references", folder)
+    root = _out(spark, "repair_references")
     store.replace_table(movie, f"{root}/movie", schemas.MOVIE)
     store.replace_table(starsin, f"{root}/starsin", schemas.STARSIN)
     return store.replace_table(found, f"{root}/repairs")
@@ -456,7 +456,7 @@ def repair_references(spark: SparkSession, folder: str) -> DataFrame:
 def enforce_catalog_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Load the catalog under its constraints: writes ``accepted/<table>`` and,
     with their codes, ``rejected/<table>``; returns the rows per table and outcome."""
-    root = _out(spark, "enforce_catalog_constraints", folder)
+    root = _out(spark, "enforce_catalog_constraints")
 
     def keep(name: str, rows: DataFrame) -> DataFrame:
         checked = materialize(rows)
@@ -471,7 +471,7 @@ def check_cast_ages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the credits that keep the age rule and, with their code, those that
     break it; returns the latter with their number."""
     checked = repairs.check_cast_ages(load_catalog(spark, folder))
-    root = _out(spark, "check_cast_ages", folder)
+    root = _out(spark, "check_cast_ages")
     store.write_version(checked.filter("outcome = 'accepted'").select(*schemas.STARSIN.names), f"{root}/starsin")
     rejected = store.replace_table(checked.filter("outcome != 'accepted'"), f"{root}/rejected")
     return rejected.groupBy("movietitle", "movieyear", "starname", "age").count().withColumnRenamed("count", "copies")
@@ -525,7 +525,7 @@ def jdbc_copy_catalog(spark: SparkSession, folder: str, url: str | None = None,
 def snapshot_catalog(spark: SparkSession, folder: str, out_folder: str | None = None) -> DataFrame:
     """Write the five tables to the snapshot folder (by default one below the
     checkpoint folder); a rerun replaces the snapshot."""
-    out = out_folder or _out(spark, "snapshot", folder)
+    out = out_folder or _out(spark, "snapshot")
     return snapshot.snapshot_catalog(spark, load_catalog(spark, folder), out)
 
 
@@ -546,7 +546,7 @@ def raise_salaries(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the raises per employee id and write the new employees table."""
     raised = payroll.raise_salaries(read_batch(spark, folder, "employees"),
                                     read_batch(spark, folder, "payroll_changes"))
-    root = _out(spark, "raise_salaries", folder)
+    root = _out(spark, "raise_salaries")
     store.replace_table(raised.select(*payroll.EMPLOYEE_COLUMNS), f"{root}/employees",
                         schemas.EMPLOYEES)
     return raised.select("id", "name", "salary", "raises")
@@ -557,7 +557,7 @@ def hire_employees(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_
     table."""
     employees = read_batch(spark, folder, "employees")
     hired = payroll.hire_employees(employees, read_batch(spark, folder, "payroll_changes"), now)
-    root = _out(spark, "hire_employees", folder, now)
+    root = _out(spark, "hire_employees")
     written = store.replace_table(hired, f"{root}/hires")
     store.replace_table(employees.unionByName(written.select(*payroll.EMPLOYEE_COLUMNS)),
                         f"{root}/employees", schemas.EMPLOYEES)
@@ -569,7 +569,7 @@ def apply_payroll_changes(spark: SparkSession, folder: str,
     """Apply the whole payroll batch, hires then raises, and write the new employees table."""
     table = payroll.apply_payroll_changes(read_batch(spark, folder, "employees"),
                                           read_batch(spark, folder, "payroll_changes"), now)
-    return store.replace_table(table, f"{_out(spark, 'apply_payroll_changes', folder, now)}/employees",
+    return store.replace_table(table, f"{_out(spark, 'apply_payroll_changes')}/employees",
                                schemas.EMPLOYEES)
 
 

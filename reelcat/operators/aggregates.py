@@ -92,11 +92,17 @@ def least_frequent(df: DataFrame, col: str, seed: int, tag: str = "rarest",
     return pick_top(rows.groupBy(col).agg(F.count(F.lit(1)).alias(name)), col, name, False, seed, tag)
 
 
+def row_at_max(df: DataFrame, by: str, key: str, seed: int, tag: str = "latest") -> DataFrame:
+    """The row with the largest non-NULL ``by``; among rows sharing it, one
+    drawn at random (seeded on ``key``).  The row of several tables together is
+    that of their own such rows."""
+    pick = F.struct(F.col(by), draw(seed, tag, F.col(key)).alias("_d"), F.col(key).alias("_k"))
+    return df.filter(F.col(by).isNotNull()).agg(F.max_by(F.struct(*df.columns), pick).alias("_row")) \
+        .filter(F.col("_row").isNotNull()).select("_row.*")
+
+
 def value_at_max(df: DataFrame, value: str, by: str, key: str, seed: int,
                  tag: str = "latest") -> DataFrame:
     """One row (by, value) for the row with the largest non-NULL ``by``; among
     rows sharing it, one drawn at random (seeded on ``key``)."""
-    rows = df.filter(F.col(by).isNotNull())
-    pick = F.struct(F.col(by), draw(seed, tag, F.col(key)).alias("_d"), F.col(key).alias("_k"))
-    return rows.agg(F.max_by(F.col(value), pick).alias(value), F.max(F.col(by)).alias(by)) \
-        .filter(F.col(by).isNotNull()).select(by, value)
+    return row_at_max(df.select(*dict.fromkeys([by, value, key])), by, key, seed, tag).select(by, value)

@@ -51,16 +51,17 @@ where not exists (select 1 from starsin s where s.movietitle = m.title and s.mov
 
 def _dangling(fk: str, child: DataFrame, child_cols: list[str], parent: DataFrame,
               parent_cols: list[str]) -> DataFrame:
-    refs = child.select(*child_cols).filter(
-        reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols]))
+    # counted per key first, so a hot parent costs one row rather than one per child
+    refs = child.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in child_cols])) \
+        .groupBy(*child_cols).agg(F.count(F.lit(1)).alias("_n"))
     keys = parent.select(*[F.col(p).alias(f"_p{i}") for i, p in enumerate(parent_cols)]).distinct() \
         .withColumn("_found", F.lit(True))
     joined = refs.join(keys, [refs[c] == keys[f"_p{i}"] for i, c in enumerate(child_cols)], "left")
     missing = F.col("_found").isNull()
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count(F.when(missing, F.lit(1))).alias("dangling_rows"),
-        F.count_distinct(*[F.when(missing, F.col(c)) for c in child_cols]).alias("dangling_values"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("child_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("_n"))), F.lit(0)).alias("dangling_rows"),
+        F.count(F.when(missing, F.lit(1))).alias("dangling_values"),
     ).select(F.lit(fk).alias("fk"), "child_rows", "dangling_rows", "dangling_values")
 
 

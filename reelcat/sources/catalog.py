@@ -7,7 +7,8 @@ from the declared one fails the read instead of being cast.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -45,21 +46,30 @@ def read_table(spark: SparkSession, folder: str, name: str,
     return stored.select(*[f.name for f in declared.fields])
 
 
-@dataclass(frozen=True)
 class Catalog:
-    """The five catalog tables.  Immutable: a change returns a new Catalog."""
+    """The five catalog tables, each given as a DataFrame or as a function that
+    reads it when it is first used.  A change returns a new Catalog."""
 
-    studio: DataFrame
-    movieexec: DataFrame
-    moviestar: DataFrame
-    movie: DataFrame
-    starsin: DataFrame
+    def __init__(self, *, studio, movieexec, moviestar, movie, starsin):
+        self._tables: dict[str, DataFrame | Callable[[], DataFrame]] = {
+            "studio": studio, "movieexec": movieexec, "moviestar": moviestar, "movie": movie, "starsin": starsin}
+
+    def _table(self, name: str) -> DataFrame:
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
+
+    studio = property(lambda self: self._table("studio"))
+    movieexec = property(lambda self: self._table("movieexec"))
+    moviestar = property(lambda self: self._table("moviestar"))
+    movie = property(lambda self: self._table("movie"))
+    starsin = property(lambda self: self._table("starsin"))
 
     def with_tables(self, **tables: DataFrame) -> "Catalog":
-        return replace(self, **tables)
+        return Catalog(**{**self._tables, **tables})
 
     def tables(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
+        return {name: self._table(name) for name in self._tables}
 
     def register(self) -> None:
         """Expose the tables as temporary views for SQL callers."""
@@ -68,7 +78,7 @@ class Catalog:
 
 
 def load_catalog(spark: SparkSession, folder: str) -> Catalog:
-    return Catalog(**{name: read_table(spark, folder, name) for name in schemas.CATALOG})
+    return Catalog(**{name: partial(read_table, spark, folder, name) for name in schemas.CATALOG})
 
 
 def read_batch(spark: SparkSession, folder: str, name: str) -> DataFrame:

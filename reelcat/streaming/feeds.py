@@ -122,20 +122,20 @@ def apply_credit_feed(spark: SparkSession, cat: Catalog, source: str, sink: str,
     shapes = {"movie": MOVIE_ROW, "moviestar": STAR_ROW, "starsin": CREDIT_ROW,
               "report": REPORT_ROW}
 
-    def current(epoch: int) -> Catalog:
-        parts = {t: epoch_parts(spark, folders[t], shapes[t], before=epoch)
-                 for t in ("movie", "moviestar", "starsin")}
-        return cat.with_tables(
-            movie=cat.movie.unionByName(parts["movie"].select(*movies.MOVIE_COLUMNS)),
-            moviestar=cat.moviestar.unionByName(parts["moviestar"].select(*stars.STAR_COLUMNS)),
-            starsin=cat.starsin.unionByName(parts["starsin"].select(*starplays.CREDIT_COLUMNS)))
+    # What the fill rules need to know of the catalog is counted once per run;
+    # each micro-batch adds the movies and stars of earlier epochs.
+    base = starplays.CreditFacts.of(cat.movie, cat.moviestar, seed).saved(materialize)
 
     def apply(batch: DataFrame, epoch: int) -> None:
         seen = epoch_parts(spark, folders["report"], REPORT_ROW, before=epoch) \
             .filter(F.col("target") == "starsin").select("seq")
         fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
-        added_movies, added_stars, added_credits, report = starplays.insert_starplays(
-            current(epoch), fresh, now, seed)
+        new_movies, new_stars = (
+            epoch_parts(spark, folders[t], shapes[t], before=epoch).select(*columns)
+            for t, columns in (("movie", movies.MOVIE_COLUMNS), ("moviestar", stars.STAR_COLUMNS)))
+        current = cat.with_tables(movie=cat.movie.unionByName(new_movies), moviestar=cat.moviestar.unionByName(new_stars))
+        facts = base.plus(starplays.CreditFacts.of(new_movies, new_stars, seed), seed)
+        added_movies, added_stars, added_credits, report = starplays.insert_starplays(current, fresh, now, seed, facts)
         # the report is written last: its starsin rows mark the seqs as applied
         write_epoch(spark, folders["movie"], epoch, added_movies)
         write_epoch(spark, folders["moviestar"], epoch, added_stars)

@@ -7,12 +7,15 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from reelcat import jobs
+from reelcat.plans import execs, stars
 from reelcat.sources import schemas, store
 from reelcat.sources.catalog import SchemaMismatch, read_table
 from reelcat.sources.snapshot import read_snapshot
+from reelcat.streaming import feeds
 from tests.compare import spark_rows
 
 
@@ -113,6 +116,41 @@ def test_credit_stream_drops_redelivered_rows_across_runs(spark, small, scratch)
     assert spark_rows(streamed) == spark_rows(batch)
 
 
+def test_credit_stream_stopped_within_an_epoch_loses_and_repeats_nothing(spark, small, scratch, monkeypatch):
+    sink = f"{scratch}/stopped_sink"
+    write = feeds.write_epoch
+
+    def stop_before_credits(spark, folder, epoch, df):
+        if folder.endswith("/starsin"):
+            raise RuntimeError("stopped")
+        write(spark, folder, epoch, df)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(feeds, "write_epoch", stop_before_credits)
+        with pytest.raises(Exception, match="stopped"):
+            jobs.stream_insert_starplays(spark, small, sink=sink)
+    assert store.latest_version(spark, f"{sink}/movie/e{0:012d}") and not store.exists(spark, f"{sink}/report")
+    streamed = jobs.stream_insert_starplays(spark, small, sink=sink)
+    assert spark_rows(streamed) == spark_rows(jobs.insert_starplays(spark, small))
+
+
+def test_change_day_stopped_between_steps_resumes(spark, small, monkeypatch):
+    done = []
+    update = execs.update_execs
+    monkeypatch.setattr(execs, "update_execs", lambda *args: done.append("execs") or update(*args))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stars, "insert_stars", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.catalog_change_day(spark, small, seed=4)
+    resumed = dict(jobs.catalog_change_day(spark, small, seed=4).collect())
+    assert done == ["execs"]
+    assert resumed == dict(jobs.catalog_change_day(spark, small, seed=5).collect())
+
+
 def test_catalog_change_day_counts_and_restart(spark, small):
     first = dict(jobs.catalog_change_day(spark, small).collect())
     again = dict(jobs.catalog_change_day(spark, small).collect())

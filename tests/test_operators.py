@@ -1,5 +1,5 @@
-"""Generic operators on small inputs built by the tests, checked against the
-worked examples of the original application and against brute force.  Titles
+"""Generic operators on small inputs built by the tests, checked against
+worked examples and brute force.  Titles
 and names are made up for the tests."""
 
 from __future__ import annotations
