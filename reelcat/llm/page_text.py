@@ -7,8 +7,9 @@ together, as a share of the most it could be, is the node's importance: what
 every page of a site repeats has little.  Copies of a page count once.
 
 Elements whose tag, role or class names them as menu, footer, advert, form,
-comments and the like have no importance on any site, and where a page marks its
-article, only that counts.  Branches without importance are cut from each page;
+comments and the like have no importance on any site, unless they are wrapped
+around the page's body: then only what they hold is judged.  Where a page marks
+its article, only that counts.  Branches without importance are cut from each page;
 the rest is its text, block by block.
 
 A NULL or empty page has an empty text.  Pages without a host form one site.
@@ -20,7 +21,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -48,6 +49,8 @@ NOT_CONTENT_WORDS = frozenset(
     "disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pagination pager popup promo "
     "promotion related recommended reply replies share sharing sidebar signup skip social sponsor sponsored subscribe "
     "toolbar widget".split())
+#: Of these tags and roles, none is put around a page's body to lay it out.
+NEVER_WRAPPERS = RAW | (NOT_CONTENT_TAGS - {"head", "form"}) | (NOT_CONTENT_ROLES - {"form"})
 #: These head a page, but inside an article they head the article.
 PAGE_HEADS = frozenset(("header", "masthead"))
 CONTENT = ("article", "main")
@@ -57,9 +60,14 @@ CONTENT = ("article", "main")
 class Element:
     tag: str
     path: str
-    cut: bool  # it or an element around it isn't content
-    within: int  # 2 in an article, 1 in the main part of a page
-    children: list[str] = field(default_factory=list)
+    parent: Element | None = None
+    named: bool = False  # its tag, role or class says that it isn't content
+    wrapper: bool = True  # it may be put around the body of a page
+    mark: int = 0  # 2 for an article, 1 for the main part of a page
+    within: int = 0  # the highest mark of it and the elements around it
+    running: bool = True  # neither in a link nor in a menu, footer or the like
+    weight: int = 0  # characters of running text in it
+    cut: bool = False  # it or an element around it has no importance on any site
 
 
 def describe(tag: str, attributes: str, inside: Element) -> Element:
@@ -79,21 +87,50 @@ def describe(tag: str, attributes: str, inside: Element) -> Element:
     if tag in CONTENT:  # "with-sidebar" says something about an article's looks, "comment-5" what it is
         words = first
     heads = not inside.within and (tag in PAGE_HEADS or words & PAGE_HEADS)
-    cut = tag in NOT_CONTENT_TAGS or role in NOT_CONTENT_ROLES or bool(heads) or (
+    named = tag in NOT_CONTENT_TAGS or role in NOT_CONTENT_ROLES or bool(heads) or (
         tag not in ("html", "body") and not words.isdisjoint(NOT_CONTENT_WORDS))
-    within = max(inside.within, 2 if tag == "article" or role == "article" else tag == "main" or role == "main")
-    return Element(tag, f"{inside.path}/{tag}{classes}", inside.cut or cut, within)
-
-
-def read_page(page: str) -> tuple[list[tuple[int, Element, list[str], str]], dict[str, list[str]]]:
+    wrapper = tag not in NEVER_WRAPPERS and role not in NEVER_WRAPPERS
+    mark = 2 if tag == "article" or role == "article" else int(tag == "main" or role == "main")
+    return Element(tag, f"{inside.path}/{tag}{classes}", inside, named, wrapper, mark, max(inside.within, mark),
+                   inside.running and wrapper and tag != "a")
+
+
+def around(element: Element) -> Iterator[Element]:
+    """An element and those around it, without the root."""
+    while element.parent:
+        yield element
+        element = element.parent
+
+
+def judge(elements: list[Element]) -> None:
+    """Cut the elements that are named as no content, but not those around the
+    main part of the page, around most of its text, or around its longest
+    article if they hold a quarter of the text.  ``elements`` are in the order
+    of the page, the root first."""
+    for e in reversed(elements[1:]):
+        e.parent.weight += e.weight
+    total = elements[0].weight
+    hold_main = {id(a) for e in elements if e.mark == 1 for a in around(e)}
+    article = max((e for e in elements if e.mark == 2 and not e.named), key=lambda e: e.weight, default=elements[0])
+    hold_article = {id(a) for a in around(article)}
+    for e in elements[1:]:
+        wraps = id(e) in hold_main or e.wrapper and (
+            2 * e.weight > total or id(e) in hold_article and 4 * e.weight >= total)
+        e.cut = e.parent.cut or e.named and not wraps
+
+
+def read_page(page: str) -> tuple[list[tuple[int, Element, str]], dict[str, list[str]]]:
     """The pieces of text outside of cut elements, each with the number of its
-    block, its element and the paths around it, and the children of each path."""
-    stack, pieces, styles = [Element("", "", False, 0)], [], {}
+    block and its element, and the children of each path."""
+    stack, pieces, styles = [Element("", "")], [], {}
+    elements = stack[:]
     at, block = 0, 0
 
     def add(text: str) -> None:
-        if text and not stack[-1].cut:
-            pieces.append((block, stack[-1], [e.path for e in stack[1:]], html.unescape(text)))
+        if text:
+            pieces.append((block, stack[-1], text))
+            if stack[-1].running:
+                stack[-1].weight += len(text.strip())
 
     while markup := MARKUP.search(page, at):
         add(page[at:markup.start()])
@@ -118,14 +155,17 @@ def read_page(page: str) -> tuple[list[tuple[int, Element, list[str], str]], dic
                 elif stack[n].tag not in INLINE:
                     break
         element = describe(tag, markup[3], stack[-1])
-        if not element.cut:
-            styles.setdefault(stack[-1].path, []).append(element.path)
+        elements.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
         stack.append(element)
     add(page[at:])
-    return pieces, styles
+    judge(elements)
+    for e in elements[1:]:
+        if not e.cut:
+            styles.setdefault(e.parent.path, []).append(e.path)
+    return [(block, e, html.unescape(text)) for block, e, text in pieces if not e.cut], styles
 
 
 def key(*parts: str) -> int:
@@ -137,10 +177,10 @@ def nodes_of(page: str) -> tuple[int, list[tuple[int, int]]]:
     presentation and content together."""
     pieces, styles = read_page(page)
     contents: dict[str, list[str]] = {}
-    for _, _, around, text in pieces:
-        for path in around:
-            contents.setdefault(path, []).append(text)
-    return key(*(p[3] for p in pieces)), [
+    for _, element, text in pieces:
+        for e in around(element):
+            contents.setdefault(e.path, []).append(text)
+    return key(*(p[2] for p in pieces)), [
         (key(path), key(*dict.fromkeys(styles.get(path, ())), "", *texts)) for path, texts in contents.items()]
 
 
@@ -148,10 +188,10 @@ def text_of(page: str, weak: frozenset[int]) -> str:
     """The page's blocks without the branches at the paths ``weak``."""
     pieces, _ = read_page(page)
     if weak:
-        pieces = [p for p in pieces if not any(key(path) in weak for path in p[2])]
-    most = max((p[1].within for p in pieces if p[3].strip()), default=0)
+        pieces = [p for p in pieces if not any(key(e.path) in weak for e in around(p[1]))]
+    most = max((p[1].within for p in pieces if p[2].strip()), default=0)
     blocks: dict[int, list[str]] = {}
-    for block, element, _, text in pieces:
+    for block, element, text in pieces:
         if element.within == most:
             blocks.setdefault(block, []).append(text)
     return "\n\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))

@@ -167,6 +167,15 @@ def test_page_text_drops_what_a_site_repeats():
     assert page_text.text_of(page, frozenset()) == "A & b\n\nOne two three\n\nFour"
 
 
+@pytest.mark.parametrize("page", [
+    "<body><nav><a>Menu</a></nav><div class=content-sidebar-wrap><main><p>{}</main><div class=sidebar>Other</div></div>",
+    "<body class=x><div class='layout has-sidebar'><article><p>{}</article><aside>Other</aside></div><footer>End</footer>",
+    "<body><form action=/><div class=menu><a>Menu</a></div><div class=story><p>{}</div><input><button>Go</button></form>",
+    "<body><div class=has-header><article><p>{}</article><div class=related><article>Other</article></div></div>"])
+def test_elements_around_the_article_are_not_cut(page):
+    assert page_text.text_of(page.format("One two three four five"), frozenset()) == "One two three four five"
+
+
 def test_site_tree_finds_boilerplate_without_names(spark):
     rng = random.Random(1)
     pages = [(i, "http://a.example/x", f"<body><div class=q>Always the same</div><div class=z>{sentence(rng, 20)}</div>") for i in range(12)]
