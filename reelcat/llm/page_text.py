@@ -4,7 +4,10 @@ The pages of a host are merged into one tree: a node stands for a path of
 elements (tag and class), and holds how often each presentation (its sequence of
 children) and each content (its text) occurs there.  The entropy of the two
 together, as a share of the most it could be, is the node's importance: what
-every page of a site repeats has little.  Copies of a page count once.
+every page of a site repeats has little.  Copies and near-copies of a page count
+once: pages that agree on a band of minima of their word pairs, as most do that
+share nine tenths of them.  A node of little importance is cut only from pages
+where it looks as the site repeats it.
 
 Elements whose tag, role or class names them as menu, footer, advert, form,
 comments and the like have no importance on any site, unless they are wrapped
@@ -23,15 +26,21 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcat.llm import tables
+from reelcat.llm.components import components
+from reelcat.llm.near_duplicates import minima, mixed, shingle_set
+from reelcat.session import materialize
 
 #: A node is cut below this importance, if so many different pages have it.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 8
+#: Minima that near-copies of a page agree on, in at least one band of so many.
+BAND_ROWS = 16
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -172,23 +181,33 @@ def key(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest("\0".join(parts)) - (1 << 63)
 
 
-def nodes_of(page: str) -> tuple[int, list[tuple[int, int]]]:
-    """A key of the page's text, and for each path its key and that of its
-    presentation and content together."""
-    pieces, styles = read_page(page)
+def looks_of(pieces: list[tuple[int, Element, str]], styles: dict[str, list[str]]) -> dict[str, int]:
+    """For each path a key of it with its presentation and content."""
     contents: dict[str, list[str]] = {}
     for _, element, text in pieces:
         for e in around(element):
             contents.setdefault(e.path, []).append(text)
-    return key(*(p[2] for p in pieces)), [
-        (key(path), key(*dict.fromkeys(styles.get(path, ())), "", *texts)) for path, texts in contents.items()]
+    return {path: key(path, *dict.fromkeys(styles.get(path, ())), "", *texts) for path, texts in contents.items()}
+
+
+def bands_of(text: str) -> list[int]:
+    """Keys of which near-copies of a text share at least one, most likely."""
+    shingles = shingle_set(text, 2)
+    if not len(shingles):
+        return []
+    rows = minima(shingles).reshape(-1, BAND_ROWS).T.astype(np.uint64)
+    keys = np.arange(rows.shape[1], dtype=np.uint64)
+    for row in rows:
+        keys = mixed(keys + row)
+    return keys.view(np.int64).tolist()
 
 
 def text_of(page: str, weak: frozenset[int]) -> str:
-    """The page's blocks without the branches at the paths ``weak``."""
-    pieces, _ = read_page(page)
+    """The page's blocks without the branches that look like one of ``weak``."""
+    pieces, styles = read_page(page)
     if weak:
-        pieces = [p for p in pieces if not any(key(e.path) in weak for e in around(p[1]))]
+        looks = looks_of(pieces, styles)
+        pieces = [p for p in pieces if not any(looks[e.path] in weak for e in around(p[1]))]
     most = max((p[1].within for p in pieces if p[2].strip()), default=0)
     blocks: dict[int, list[str]] = {}
     for block, element, text in pieces:
@@ -197,26 +216,45 @@ def text_of(page: str, weak: frozenset[int]) -> str:
     return "\n\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 
 
+def near_copies(tree: DataFrame) -> DataFrame:
+    """The keys ``page`` of all but one of the pages of a host that are near-copies."""
+    buckets = tree.select("host", "page", F.explode("bands").alias("band")).select("page", F.xxhash64("host", "band").alias("bucket"))
+    leaders = buckets.groupBy("bucket").agg(F.min("page").alias("leader"), F.max("page").alias("last")).where("leader < last")
+    links = buckets.join(leaders, "bucket").where("page != leader").select("page", "leader")
+    return components(links).where("node != component").select(F.col("node").alias("page"))
+
+
 def weak_branches(pages: DataFrame) -> DataFrame:
-    """``host`` and the keys ``weak`` of the paths that have no importance there."""
+    """``host`` and the keys ``weak`` of what the site repeats at paths that have
+    no importance there."""
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in tables.slices(batches):
-            found = [nodes_of(page) for page in tables.texts(batch, "html")]
+            keys, bands, looks = [], [], []
+            for host, page in zip(batch.column("host").to_pylist(), tables.texts(batch, "html"), strict=True):
+                pieces, styles = read_page(page)
+                texts = [p[2] for p in pieces]
+                keys.append(key(host, *texts))
+                bands.append(bands_of(" ".join(texts)))
+                looks.append(looks_of(pieces, styles))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("host"), pa.array([f[0] for f in found], pa.int64()),
-                 pa.array([[n[0] for n in f[1]] for f in found], pa.list_(pa.int64())),
-                 pa.array([[n[1] for n in f[1]] for f in found], pa.list_(pa.int64()))],
-                names=["host", "page", "paths", "looks"])
-
-    tree = (pages.select("host", "html").mapInArrow(nodes, "host string, page long, paths array<long>, looks array<long>")
-            .select("host", "page", F.explode(F.arrays_zip("paths", "looks")).alias("node"))
-            .select("host", "page", "node.paths", "node.looks").distinct()
-            .groupBy("host", "paths", "looks").count())
+                [batch.column("host"), pa.array(keys, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
+                 pa.array([[key(path) for path in one] for one in looks], pa.list_(pa.int64())),
+                 pa.array([list(one.values()) for one in looks], pa.list_(pa.int64()))],
+                names=["host", "page", "bands", "paths", "looks"])
+
+    tree = materialize(pages.select("host", "html").mapInArrow(
+        nodes, "host string, page long, bands array<long>, paths array<long>, looks array<long>"))
+    looks = materialize(tree.join(tables.sized_broadcast(near_copies(tree)), "page", "left_anti")
+                        .select("host", "page", F.explode(F.arrays_zip("paths", "looks")).alias("node"))
+                        .select("host", "page", "node.paths", "node.looks").distinct()
+                        .groupBy("host", "paths", "looks").count())
     n = F.col("count")
     entropy = F.log(F.sum(n)) - F.sum(n * F.log(n)) / F.sum(n)
-    return (tree.groupBy("host", "paths").agg(F.sum(n).alias("pages"), (entropy / F.log(F.sum(n))).alias("importance"))
-            .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
-            .groupBy("host").agg(F.collect_list("paths").alias("weak")))
+    weak = (looks.groupBy("host", "paths").agg(F.sum(n).alias("pages"), (entropy / F.log(F.sum(n))).alias("importance"))
+            .where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)))
+    # a look is repeated if its own share of the entropy is below the least importance
+    return (looks.join(tables.sized_broadcast(weak), ["host", "paths"]).where(n > F.pow("pages", F.lit(1 - LEAST_IMPORTANCE)))
+            .groupBy("host").agg(F.collect_list("looks").alias("weak")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -184,6 +184,21 @@ def test_site_tree_finds_boilerplate_without_names(spark):
     assert found == {i: re.search("z>(.*?)<", h)[1] if h else "" for i, _, h in pages}
 
 
+def test_what_a_site_repeats_is_cut_only_where_it_is_repeated(spark):
+    rng = random.Random(2)
+    page = "<body><div class=q>Always the same</div><article><h1>{}</h1><p>{}</article>"
+    story = sentence(rng, 200).split()
+    copies = [" ".join([*story[:i], "edited", *story[i + 1:]]) for i in range(0, 200, 4)]
+    others = [(sentence(rng, 5), sentence(rng, 60)) for _ in range(18)]
+    sites = {"copies": [("One headline", c) for c in copies] + others[:9],
+             "stubs": [(f"Stub {sentence(rng, 4)}", "Nothing is here yet") for _ in range(60)] + others[9:]}
+    rows = [(i, f"http://{site}.example/x", page.format(*t)) for site, texts in sites.items() for i, t in enumerate(texts)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    got = {(r.url.split("/")[2].split(".")[0], r.page_id): r.text for r in found}
+    whole = {(site, i): "\n\n".join(t) for site, texts in sites.items() for i, t in enumerate(texts) if not t[0].startswith("Stub")}
+    assert {k: got[k] for k in whole} == whole
+
+
 def test_languages_are_told_apart(spark, medium):
     rows = spark.read.parquet(f"{medium}/documents.parquet")
     models = language.fit(rows.where(~language.is_held_out()))
