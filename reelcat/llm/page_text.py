@@ -11,9 +11,9 @@ where it looks as the site repeats it.
 
 Elements whose tag, role or class names them as menu, footer, advert, form,
 comments and the like have no importance on any site, unless they are wrapped
-around the page's body: then only what they hold is judged.  Where a page marks
-its article, only that counts.  Branches without importance are cut from each page;
-the rest is its text, block by block.
+around the page's body: then only what they hold is judged.  Branches without
+importance are cut from each page.  If most of the rest lies in what the page marks
+as articles or its main part, only that counts.  It is the text, block by block.
 
 A NULL or empty page has an empty text.  Pages without a host form one site.
 Repeated rows each get their text.
@@ -65,7 +65,7 @@ PAGE_HEADS = frozenset(("header", "masthead"))
 CONTENT = ("article", "main")
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     tag: str
     path: str
@@ -73,9 +73,10 @@ class Element:
     named: bool = False  # its tag, role or class says that it isn't content
     wrapper: bool = True  # it may be put around the body of a page
     mark: int = 0  # 2 for an article, 1 for the main part of a page
-    within: int = 0  # the highest mark of it and the elements around it
+    within: bool = False  # it or an element around it has a mark
     running: bool = True  # neither in a link nor in a menu, footer or the like
     weight: int = 0  # characters of running text in it
+    held: int = 0  # of these, those in blocks that it holds
     cut: bool = False  # it or an element around it has no importance on any site
 
 
@@ -100,7 +101,7 @@ def describe(tag: str, attributes: str, inside: Element) -> Element:
         tag not in ("html", "body") and not words.isdisjoint(NOT_CONTENT_WORDS))
     wrapper = tag not in NEVER_WRAPPERS and role not in NEVER_WRAPPERS
     mark = 2 if tag == "article" or role == "article" else int(tag == "main" or role == "main")
-    return Element(tag, f"{inside.path}/{tag}{classes}", inside, named, wrapper, mark, max(inside.within, mark),
+    return Element(tag, f"{inside.path}/{tag}{classes}", inside, named, wrapper, mark, inside.within or mark > 0,
                    inside.running and wrapper and tag != "a")
 
 
@@ -113,19 +114,30 @@ def around(element: Element) -> Iterator[Element]:
 
 def judge(elements: list[Element]) -> None:
     """Cut the elements that are named as no content, but not those around the
-    main part of the page, around most of its text, or around its longest
-    article if they hold a quarter of the text.  ``elements`` are in the order
-    of the page, the root first."""
+    page's body: its main part, its longest article or most of its text.  What
+    has less than a quarter of the text is no body, and where an article or main
+    part has more, other elements beside it aren't either.  Beside a shorter one
+    only text in blocks counts.  ``elements`` are in the order of the page, the
+    root first."""
     for e in reversed(elements[1:]):
         e.parent.weight += e.weight
+        e.parent.held += e.weight * (e.tag not in INLINE)
     total = elements[0].weight
     hold_main = {id(a) for e in elements if e.mark == 1 for a in around(e)}
-    article = max((e for e in elements if e.mark == 2 and not e.named), key=lambda e: e.weight, default=elements[0])
-    hold_article = {id(a) for a in around(article)}
+    longest = (max((e for e in elements if e.mark == mark and not e.named), key=lambda e: e.weight, default=None) for mark in (1, 2))
+    marked = [e for e in longest if e]
+    hold_marked = {id(a) for m in marked for a in around(m)}
+    bodies = [id(m) for m in marked if 4 * m.weight >= total]
+
+    def wraps(e: Element) -> bool:
+        if id(e) in hold_main or not e.wrapper:
+            return id(e) in hold_main
+        if id(e) in hold_marked and 4 * e.weight >= total:
+            return True
+        return 2 * (e.held if marked else e.weight) > total and {id(a) for a in around(e)}.issuperset(bodies)
+
     for e in elements[1:]:
-        wraps = id(e) in hold_main or e.wrapper and (
-            2 * e.weight > total or id(e) in hold_article and 4 * e.weight >= total)
-        e.cut = e.parent.cut or e.named and not wraps
+        e.cut = e.parent.cut or e.named and not wraps(e)
 
 
 def read_page(page: str) -> tuple[list[tuple[int, Element, str]], dict[str, list[str]]]:
@@ -208,10 +220,13 @@ def text_of(page: str, weak: frozenset[int]) -> str:
     if weak:
         looks = looks_of(pieces, styles)
         pieces = [p for p in pieces if not any(looks[e.path] in weak for e in around(p[1]))]
-    most = max((p[1].within for p in pieces if p[2].strip()), default=0)
+    weights = [0, 0]  # of running text outside and inside of what the page marks
+    for _, element, text in pieces:
+        weights[element.within] += element.running * len(text.strip())
+    marked = weights[1] >= weights[0] and any(e.within and text.strip() for _, e, text in pieces)
     blocks: dict[int, list[str]] = {}
     for block, element, text in pieces:
-        if element.within == most:
+        if element.within or not marked:
             blocks.setdefault(block, []).append(text)
     return "\n\n".join(filter(None, (" ".join("".join(b).split()) for b in blocks.values())))
 

@@ -176,6 +176,16 @@ def test_elements_around_the_article_are_not_cut(page):
     assert page_text.text_of(page.format("One two three four five"), frozenset()) == "One two three four five"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<main><h1>Title</h1><article><p>One two three</article></main><p>End", "Title|One two three"),
+    ("<main><div class=story>One two three four</div><article class=card>Five</article></main>", "One two three four|Five"),
+    ("<body><div class=story>One two three four</div><article class=card>Five</article>", "One two three four|Five"),
+    ("<body><p>End</p><article>One two three four</article>", "One two three four"),
+    ("<body><div class=ad>Longer than the article is</div><article>One two three four</article>", "One two three four")])
+def test_an_article_element_displaces_no_longer_text(page, text):
+    assert page_text.text_of(page, frozenset()).split("\n\n") == text.split("|")
+
+
 def test_site_tree_finds_boilerplate_without_names(spark):
     rng = random.Random(1)
     pages = [(i, "http://a.example/x", f"<body><div class=q>Always the same</div><div class=z>{sentence(rng, 20)}</div>") for i in range(12)]
