@@ -214,9 +214,25 @@ def find_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without all but the first document of each group."""
-    dropped = find_groups(docs, words, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(tables.sized_broadcast(materialize(dropped)), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without all but the first document of each group.  Here rows are
+    told apart by id and text, so ids may repeat or be missing; documents with an
+    id come first, and of equal rows one stays."""
+    row = F.xxhash64("doc_id", "text")
+    found = materialize(find_groups(docs.select(row.alias("doc_id"), "text"), words, percent).where("n_shingles > 0")
+                        .groupBy(F.col("doc_id").alias("row")).agg(F.min("component_id").alias("component"), F.count("*").alias("times")))
+    linked = found.where("row != component").select("row", "component")
+    linked = linked.union(linked.select("component", "component").distinct())
+    ids = docs.select(row.alias("row"), F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    members = materialize(ids.join(tables.sized_broadcast(linked), "row"))
+    firsts = members.groupBy("component").agg(F.min(F.struct("no_id", "doc_id", "row")).alias("first"))
+    dropped = materialize(members.join(tables.sized_broadcast(firsts), "component").where("row != first.row").select("row").distinct())
+    kept = docs.join(tables.sized_broadcast(dropped), row == dropped["row"], "left_anti")
+    again = found.where("times > 1").select("row")
+    if again.isEmpty():
+        return kept
+    again = tables.sized_broadcast(again)
+    return (kept.join(again, row == again["row"], "left_anti")
+            .union(kept.join(again, row == again["row"], "left_semi").dropDuplicates(["doc_id", "text"])))
 
 
 def label_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

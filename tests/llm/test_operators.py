@@ -76,6 +76,13 @@ def test_near_duplicate_groups_are_those_of_all_pairs(docs):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
 
 
+def test_one_row_of_each_group_stays_if_ids_repeat(spark):
+    one, two, three = (sentence(random.Random(i), 30) for i in range(3))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, one), (None, ""), (None, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert in_order(kept) == in_order([(1, one), (2, two), (3, three), (None, ""), (None, "")])
+
+
 def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     whole = in_order(near_duplicates.find_groups(docs).collect())
     monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 40)
