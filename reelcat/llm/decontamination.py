@@ -84,15 +84,20 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
             .select("doc_id", "text_key", "start", "length", "item_ids"))
 
 
+def with_fresh(hits: DataFrame) -> DataFrame:
+    """Passages with the number of their words that no earlier one covers, ``fresh``."""
+    hits = hits.withColumn("end", F.col("start") + F.col("length"))
+    earlier = Window.partitionBy("doc_id", "text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = F.col("end") - F.greatest(F.col("start"), F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    return hits.withColumn("fresh", F.greatest(fresh, F.lit(0)))
+
+
 def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document the words that lie in an item's window, and the items.
 
     Returns ``doc_id``, ``text_key``, ``n_words``, ``n_hit``, ``n_items``,
     ``item_ids`` (sorted) and ``contaminated``."""
-    hits = find_passages(docs, items, window).withColumn("end", F.col("start") + F.col("length"))
-    earlier = Window.partitionBy("doc_id", "text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    fresh = F.col("end") - F.greatest(F.col("start"), F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    sums = (hits.withColumn("fresh", F.greatest(fresh, F.lit(0))).groupBy("doc_id", "text_key")
+    sums = (with_fresh(find_passages(docs, items, window)).groupBy("doc_id", "text_key")
             .agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"))
             .select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"), "n_hit", "item_ids"))
     rows = docs.select("doc_id", tables.text_key().alias("text_key"), F.size(words()).cast("long").alias("n_words"))
@@ -104,10 +109,14 @@ def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents that hold no window of any item."""
-    hits = find_passages(docs, items, window).select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
+    """The documents that hold no window of any item.  Items shorter than a window
+    may be common phrases: they count only if passages of items make up half of
+    the document's words."""
+    hits = (with_fresh(find_passages(docs, items, window)).groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+            .agg(F.max("length").alias("hit_length"), F.sum("fresh").alias("n_hit")))
+    enough = (hits["hit_length"] >= window) | (2 * hits["n_hit"] >= F.size(words()))
     return docs.join(tables.sized_broadcast(hits), F.col("doc_id").eqNullSafe(hits["hit_id"])
-                     & (tables.text_key() == hits["hit_key"]), "left_anti")
+                     & (tables.text_key() == hits["hit_key"]) & enough, "left_anti")
 
 
 def report_contamination(spark: SparkSession, folder: str) -> DataFrame:

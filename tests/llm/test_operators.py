@@ -95,6 +95,15 @@ def test_components_of_a_chain_and_a_star(spark):
     assert found == {i: 1 for i in range(2, 41)} | {i: 100 for i in range(101, 160)}
 
 
+def test_short_items_need_a_share_of_the_document(spark):
+    rng = random.Random(6)
+    item = sentence(rng, 12)
+    texts = [f"{sentence(rng, 20)} the answer {sentence(rng, 5)}", "So: the answer", f"{sentence(rng, 30)} {item}", sentence(rng, 9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([("a", "The answer"), ("b", item)], "item_id string, text string")
+    assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [0, 3]
+
+
 def test_contamination_marks_every_word_of_every_window(spark, docs):
     by_id = {r[0]: r[1] for r in made_texts()}
     items = [(1, by_id[62]), (2, "Lort, one TWO"), (3, "two"), (4, None), (5, "..."), (1, by_id[2])]
