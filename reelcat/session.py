@@ -96,8 +96,20 @@ def temporary_results(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary.reset(outer)
         for path in made:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _save(df: DataFrame) -> str:
+    path = work_folder(df.sparkSession, "_intermediate", uuid.uuid4().hex)
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    df.write.parquet(path)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -106,9 +118,19 @@ def materialize(df: DataFrame) -> DataFrame:
     the shared output root and read back, so each reuse reads the saved rows
     instead of recomputing (and re-planning) the whole chain, and a lost
     executor's share is re-read rather than recomputed."""
-    spark = df.sparkSession
-    path = work_folder(spark, "_intermediate", uuid.uuid4().hex)
-    if (made := _temporary.get()) is not None:
-        made.append(path)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(_save(df))
+
+
+class SavedSteps:
+    """For an iteration whose every step is made from the one before: ``save``
+    writes a step as ``materialize`` does and then removes the step before it,
+    which nothing may read any more."""
+
+    def __init__(self) -> None:
+        self._last: str | None = None
+
+    def save(self, df: DataFrame) -> DataFrame:
+        before, self._last = self._last, _save(df)
+        if before is not None:
+            _remove(df.sparkSession, before)
+        return df.sparkSession.read.parquet(self._last)
