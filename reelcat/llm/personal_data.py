@@ -9,7 +9,8 @@ The kinds ``email``, ``ip``, ``card`` and ``phone`` are the leftmost,
 non-overlapping matches of their patterns, minus those that fail validation
 (address parts over 255, wrong check digit, wrong number of digits).  ``url``
 (an address that carries a user name, or a mailto: or tel: link), ``account``
-and ``secret`` come in addition.
+and ``secret`` come in addition.  A word such as "account" or "secret" is no more
+than an anchor: the value behind it must pass a check of its own.
 
 NULL and empty texts have no spans.  Positions count code points, the end is
 exclusive.
@@ -40,9 +41,13 @@ URL = re.compile(r"(?:mailto:|tel:)[^\s<>\"']+|[A-Za-z][A-Za-z0-9+.-]*://[^\s<>\
 #: Words that announce an account number, and those that announce a secret.
 ACCOUNT_CUES = ("iban", "account", "acct", "konto", "compte", "cuenta", "passport", "ssn")
 SECRET_CUES = ("password", "passwd", "api_key", "apikey", "secret", "token")
-ACCOUNT = re.compile(r"[a-z]+(?: ?(?:number|no\.?|nr\.?|#))?[ :=#]{1,3}"
-                     r"((?=[A-Z0-9 -]*[0-9]{4})[A-Z0-9]+(?:[ -][A-Z0-9]*[0-9][A-Z0-9]*)*)", re.IGNORECASE)
-SECRET = re.compile(r"[a-z_]+ ?[=:] ?([^\s,;\"']{6,})", re.IGNORECASE)
+#: What may stand between such a word and an account number.  Only after one of the
+#: signs or words here may the number be written in groups.
+ACCOUNT_LEAD = re.compile(r"(?:%s)(?![a-z])(?: ?(number|no|nr)\b\.?)? {0,2}([:=#]?) {0,2}" % "|".join(ACCOUNT_CUES), re.IGNORECASE)
+ACCOUNT = re.compile(r"[A-Z]{0,3}[0-9]{2,20}(?:[ -][0-9]{2,8}){0,6}(?![A-Za-z0-9])")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+YEARS_OR_DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[ -](?:19|20)[0-9]{2}|-[0-9]{2}(?:-[0-9]{2})?)?")
+SECRET = re.compile(r"[a-z_]{1,30} ?[=:] ?[\"']?([^\s,;\"']{8,})", re.IGNORECASE)
 
 Span = tuple[str, int, int]
 
@@ -91,16 +96,42 @@ def _url(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     return (at, at + len(found[0].rstrip(".,;:!?)")), True) if found else None
 
 
-def _valued(pattern: re.Pattern, text: str, at: int) -> tuple[int, int, bool] | None:
-    if at and text[at - 1].isalnum():
+def is_iban(value: str) -> bool:
+    """Whether the check digits are right."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97 == 1
+
+
+def _account(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
+    """An IBAN with right check digits, or a number of at least six digits that is
+    neither a date nor years."""
+    lead = None if at and text[at - 1].isalnum() else ACCOUNT_LEAD.match(text, at)
+    if not lead:
+        return None
+    start = lead.end()
+    if found := IBAN.match(text, start):
+        for end in range(found.end(), start + 14, -1):  # the next word may look like a part of it
+            if not text[end:end + 1].isalnum() and is_iban(text[start:end].replace(" ", "")):
+                return start, end, True
+    found = ACCOUNT.match(text, start)
+    if not found:
+        return None
+    grouped = " " in found[0] or "-" in found[0]
+    return start, found.end(), (sum(c in "0123456789" for c in found[0]) >= 6 and not YEARS_OR_DATE.fullmatch(found[0])
+                                and (not grouped or any(lead.groups())))
+
+
+def _secret(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
+    """A value with both letters and digits, as words of a language don't have."""
+    found = None if at and text[at - 1].isalnum() else SECRET.match(text, at)
+    if not found:
         return None
-    found = pattern.match(text, at)
-    return (*found.span(1), True) if found else None
+    value = found[1].rstrip(".!?)")
+    mixed = any(c.isalpha() for c in value) and any(c.isdigit() for c in value)
+    return found.start(1), found.start(1) + len(value), mixed and len(value) >= 8
 
 
 PARSERS = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "url": _url,
-           "account": lambda text, at, free: _valued(ACCOUNT, text, at),
-           "secret": lambda text, at, free: _valued(SECRET, text, at)}
+           "account": _account, "secret": _secret}
 
 
 @functools.cache

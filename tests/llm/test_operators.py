@@ -8,6 +8,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,6 +277,31 @@ def test_base_spans_are_those_of_the_patterns():
         assert [s for s in personal_data.find_spans(text) if s[0] in patterns] == want
 
 
+@pytest.mark.parametrize("text", [
+    "The account balance of the company rose in 2019", "The secret: patience and time", "Das Konto wurde 2001 eröffnet",
+    "Account 2019-2020 and account: 2020-05-17", "On this account 15 000 000 people left", "Token: of_appreciation",
+    "iban DE89 3704 0044 0532 0130 01", "compte 12", ""])
+def test_ordinary_words_are_left_alone(text):
+    assert personal_data.redact(text) == text
+
+
+@pytest.mark.parametrize("text, kept", [
+    ("IBAN: GB82 WEST 1234 5698 7654 32 or cash", "IBAN: [ACCOUNT] or cash"), ("Konto DE89370400440532013000.", "Konto [ACCOUNT]."),
+    ("account no. 1234-5678-90, open", "account no. [ACCOUNT], open"), ("SSN 123456789", "SSN [ACCOUNT]"),
+    ("passport: C01234567!", "passport: [ACCOUNT]!"), ("password=k3ep0ut77.", "password=[SECRET]."),
+    ('api_key = "0123abcd4567" ok', 'api_key = "[SECRET]" ok')])
+def test_accounts_and_secrets_are_found(text, kept):
+    """The numbers and secrets are made up."""
+    assert personal_data.redact(text) == kept
+
+
+@pytest.mark.parametrize("unit", ["account is ", "secret_", "iban GB82 ", "token=", "account: 1 ", "password: a", "konto 12 34 56 "])
+def test_long_texts_take_time_in_proportion(unit):
+    start = time.process_time()
+    personal_data.find_spans(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - start < 5
+
+
 def test_redaction_keeps_all_columns(docs):
     odd = docs.withColumn("text", F.when(F.col("doc_id") == 1, "to ann@mail.example now").otherwise(F.col("text")))
     rows = personal_data.redact_documents(odd)
