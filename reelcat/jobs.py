@@ -13,8 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcat.plans import (arrivals, day, execs, keywords, lists, movies, nested, payroll, portfolio, quality,
-                           repairs, reports, search, sql_functions, starplays, stars, stats)
+from reelcat.plans import (arrivals, careers, day, execs, history, keywords, lists, masking, movies, nested, payroll, portfolio,
+                           quality, refresh, repairs, reports, search, sql_functions, starplays, stars, stats, titles)
 from reelcat.plans.search import MovieSearch
 from reelcat.session import materialize, temporary_results, work_folder
 from reelcat.sources import jdbc, schemas, snapshot, store
@@ -381,12 +381,22 @@ def nested_info_refresh(spark: SparkSession, folder: str, now: dt.datetime = DEF
     return day.refresh_nested(spark, final, f"{root}/nested", seed)
 
 
+def _feed(spark: SparkSession, job: str, folder: str, table: str, source: str | None, sink: str | None,
+          *parts) -> tuple[str, str]:
+    """Source and sink of a feed.  A source that the caller names grows by new files
+    and keeps its sink.  The batch table is replaced as a whole, so its sink is named by
+    its files: a new batch is a new stream."""
+    if source is not None:
+        return source, sink or work_folder(spark, job, day.parts_id(folder, source, *parts))
+    state = store.files_state(read_batch(spark, folder, table))
+    return table_path(folder, table), sink or work_folder(spark, job, day.parts_id(folder, state, *parts))
+
+
 def stream_insert_stars(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
                         seed: int = DEFAULT_SEED, source: str | None = None,
                         sink: str | None = None) -> DataFrame:
     """Apply the new-star feed (by default the star_batch table) as a stream."""
-    src = source or table_path(folder, "star_batch")
-    out = sink or work_folder(spark, "stream_insert_stars", day.parts_id(folder, src, now, seed))
+    src, out = _feed(spark, "stream_insert_stars", folder, "star_batch", source, sink, now, seed)
     return feeds.apply_star_feed(spark, load_catalog(spark, folder).moviestar, src, out, now, seed)
 
 
@@ -394,8 +404,7 @@ def stream_insert_starplays(spark: SparkSession, folder: str, now: dt.datetime =
                             seed: int = DEFAULT_SEED, source: str | None = None,
                             sink: str | None = None) -> DataFrame:
     """Apply the credit feed (by default the credit_batch table) as a stream."""
-    src = source or table_path(folder, "credit_batch")
-    out = sink or work_folder(spark, "stream_insert_starplays", day.parts_id(folder, src, now, seed))
+    src, out = _feed(spark, "stream_insert_starplays", folder, "credit_batch", source, sink, now, seed)
     return feeds.apply_credit_feed(spark, load_catalog(spark, folder), src, out, now, seed)
 
 
@@ -405,8 +414,7 @@ def star_feed_by_submission(spark: SparkSession, folder: str, now: dt.datetime =
                             sink: str | None = None) -> DataFrame:
     """Apply the new-star feed as a stream, each star taking effect when it was
     submitted, and write the new moviestar table."""
-    src = source or table_path(folder, "star_batch")
-    out = sink or work_folder(spark, "star_feed_by_submission", day.parts_id(folder, src, now, seed))
+    src, out = _feed(spark, "star_feed_by_submission", folder, "star_batch", source, sink, now, seed)
     table = feeds.apply_star_feed_by_submission(spark, load_catalog(spark, folder).moviestar, src, out, now, seed)
     return store.replace_table(table, f"{out}/moviestar")
 
@@ -482,6 +490,78 @@ def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return repairs.costar_pairs(load_catalog(spark, folder))
 
 
+# ------------------------------------------------- kept up to date, history --
+
+def _run_out(spark: SparkSession, job: str, tables: list[DataFrame], *parts) -> str:
+    """The folder of a run that can be resumed: named by the files of its inputs, its
+    parameters and the code."""
+    return work_folder(spark, job, day.run_id(*parts, [store.files_state(df) for df in tables]))
+
+
+@keeps_only_outputs
+def refresh_movie_years(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Apply the movie form actions to a movie table stored by year, writing anew only
+    the years that change; returns the movies and applied actions of every year."""
+    cat, changes = load_catalog(spark, folder), read_batch(spark, folder, "movie_changes")
+    root = _run_out(spark, "refresh_movie_years", [cat.movie, cat.studio, cat.movieexec, cat.starsin, changes], seed)
+    return store.replace_table(refresh.refresh_movie_years(cat, changes, seed, root), f"{root}/years")
+
+
+@keeps_only_outputs
+def refresh_studio_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored movie counts and mean lengths per studio up to date after the movie
+    form actions."""
+    cat, changes = load_catalog(spark, folder), read_batch(spark, folder, "movie_changes")
+    root = _run_out(spark, "refresh_studio_totals", [cat.movie, cat.studio, cat.movieexec, cat.starsin, changes])
+    return refresh.refresh_studio_totals(cat, changes, root)
+
+
+def exec_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the history of every executive's record and return its versions.  Further
+    batches are added with ``history.extend_history``."""
+    built = history.extend_history(history.start_history(load_catalog(spark, folder).movieexec),
+                                   read_batch(spark, folder, "exec_changes"))
+    return history.versions(store.replace_table(built, f"{_out(spark, 'exec_history')}/history"))
+
+
+@keeps_only_outputs
+def mask_catalog(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Write a copy of the catalog in which people's names and addresses are random text;
+    returns each name with its mask, which is kept apart from the copy."""
+    cat, root = load_catalog(spark, folder), _out(spark, "mask_catalog")
+    names, masked = masking.mask_catalog(cat, seed)
+    for name, table in masked.tables().items():
+        store.write_version(table, f"{root}/copy/{name}")
+    return store.replace_table(names, f"{root}/names")
+
+
+# ---------------------------------------------------------------- titles --
+
+def title_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every movie title that contains another movie's whole title."""
+    return titles.title_series(load_catalog(spark, folder).movie)
+
+
+# --------------------------------------------------------------- careers --
+
+def star_studio_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Each star's career as unbroken runs of movies for the same studio."""
+    return careers.star_studio_spells(load_catalog(spark, folder))
+
+
+@keeps_only_outputs
+def star_separation(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """The shortest chain of shared movies from one star (by default the first
+    credited one) to every other star."""
+    chains = careers.star_separation(load_catalog(spark, folder), start)
+    return store.replace_table(chains, f"{_out(spark, 'star_separation')}/chains")
+
+
+def studio_decade_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The studios of each decade by movies made, with their share and how they moved."""
+    return stats.studio_decade_ranking(load_catalog(spark, folder))
+
+
 # ------------------------------------------------------- sql and sources --
 
 def star_movies_in_years(spark: SparkSession, folder: str, star: str | None = DEFAULT_STAR,
@@ -573,6 +653,15 @@ def apply_payroll_changes(spark: SparkSession, folder: str,
                                schemas.EMPLOYEES)
 
 
+def stream_payroll_changes(spark: SparkSession, folder: str, now: dt.datetime = DEFAULT_NOW,
+                           source: str | None = None, sink: str | None = None) -> DataFrame:
+    """Apply the payroll feed (by default the payroll_changes table) as a stream of hires
+    and raises, and write the new employees table."""
+    src, out = _feed(spark, "stream_payroll_changes", folder, "payroll_changes", source, sink, now)
+    table = feeds.apply_payroll_feed(spark, read_batch(spark, folder, "employees"), src, out, now)
+    return store.replace_table(table, f"{out}/employees")
+
+
 # ------------------------------------------------------ batch pre-checks --
 
 def check_movie_updates(spark: SparkSession, folder: str) -> DataFrame:

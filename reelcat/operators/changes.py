@@ -60,22 +60,30 @@ def key_found(keys: DataFrame, table: DataFrame, key: list[str], name: str = "fo
         .drop("_hit", *[f"_p_{i}" for i in range(len(key))])
 
 
-def increment_by_key(table: DataFrame, deltas: DataFrame, key: str, col: str, amount: str,
-                     count_name: str = "changes") -> DataFrame:
-    """``col = col + sum(amount)`` per key.  A NULL old value or any NULL
-    amount makes the result NULL.  Deltas are summed per key first."""
-    sums = deltas.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.sum(amount).alias("_sum"),
-        F.max(F.col(amount).isNull()).alias("_null"),
-        F.count(F.lit(1)).alias("_cnt"))
-    sums = sums.select(F.col(key).alias("_key"), "_sum", "_null", "_cnt")
+def sum_deltas(deltas: DataFrame, key: str, amount: str) -> DataFrame:
+    """Per ``key`` the sum of the amounts, whether one of them is NULL, and how
+    many there are.  Also a streaming aggregation: the sums then grow."""
+    return deltas.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.sum(amount).alias("total"), F.max(F.col(amount).isNull()).alias("unknown"), F.count(F.lit(1)).alias("deltas"))
+
+
+def add_sums(table: DataFrame, sums: DataFrame, key: str, col: str, count_name: str = "changes") -> DataFrame:
+    """``col`` plus the sum (from ``sum_deltas``) for its key.  A NULL old value
+    or any NULL amount makes the result NULL."""
+    sums = sums.select(F.col(key).alias("_key"), "total", "unknown", "deltas")
     joined = table.join(sums, table[key] == sums["_key"], "left")
     dtype = table.schema[col].dataType.simpleString()
-    new = F.when(F.col("_cnt").isNull(), table[col]) \
-        .when(F.col("_null"), F.lit(None)) \
-        .otherwise((table[col] + F.col("_sum")).cast(dtype))
+    new = F.when(F.col("deltas").isNull(), table[col]) \
+        .when(F.col("unknown"), F.lit(None)) \
+        .otherwise((table[col] + F.col("total")).cast(dtype))
     return joined.select(*[new.alias(c) if c == col else table[c] for c in table.columns],
-                         F.coalesce(F.col("_cnt"), F.lit(0)).cast("bigint").alias(count_name))
+                         F.coalesce(F.col("deltas"), F.lit(0)).cast("bigint").alias(count_name))
+
+
+def increment_by_key(table: DataFrame, deltas: DataFrame, key: str, col: str, amount: str,
+                     count_name: str = "changes") -> DataFrame:
+    """``col = col + sum(amount)`` per key.  Deltas are summed per key first."""
+    return add_sums(table, sum_deltas(deltas, key, amount), key, col, count_name)
 
 
 def stamp_rows(batch: DataFrame, table: DataFrame, id_col: str, seq: str,

@@ -18,14 +18,15 @@ def join_on(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]], how
 def lookup_default(df: DataFrame, dim: DataFrame, on: tuple[str, str], value: str, out: str,
                    default: str | None = "Unknown") -> DataFrame:
     """Add ``out`` = dim.value of the dim row whose key equals df's key, or
-    ``default`` when there is none.  A matched NULL stays NULL.  The dim key
-    must be unique (as catalog keys are)."""
+    ``default`` when there is none.  A matched NULL stays NULL.  The lookup
+    fails if a key that is looked up has several dim rows."""
     left_key, dim_key = on
-    small = dim.select(F.col(dim_key).alias("_lk"), F.col(value).alias("_lv"),
-                       F.lit(True).alias("_hit"))
+    small = dim.groupBy(F.col(dim_key).alias("_lk")).agg(F.first(value).alias("_lv"), F.count(F.lit(1)).alias("_rows"))
     joined = df.join(small, df[left_key] == small["_lk"], "left")
-    return joined.withColumn(out, F.when(F.col("_hit").isNull(), F.lit(default))
-                             .otherwise(F.col("_lv"))).drop("_lk", "_lv", "_hit")
+    repeated = F.raise_error(F.concat(F.lit(f"{dim_key} has several rows with the value "), F.col("_lk").cast("string")))
+    return joined.withColumn(out, F.when(F.col("_rows").isNull(), F.lit(default))
+                             .when(F.col("_rows") > 1, repeated.cast("string"))
+                             .otherwise(F.col("_lv"))).drop("_lk", "_lv", "_rows")
 
 
 def child_count(parent: DataFrame, child: DataFrame, pairs: list[tuple[str, str]],
@@ -104,42 +105,31 @@ def count_later(ref: DataFrame, date: str, group: str, probes: DataFrame | None
     value reaching the largest per-group count top_count, ascending with NULL
     last; empty (and top_count 0) when nothing is later.
 
-    Instead of a quadratic inequality join, rows are counted per (date,
-    group), then a running sum over dates in descending order gives the later
-    counts.  The window holds one row per distinct calendar day, so it stays
-    small however many rows there are.  Group values are a category (such as
-    a gender spelling): their distinct values become one count column each.
+    Instead of a quadratic inequality join, rows are counted per date and group,
+    and each group's running count goes back from its latest date.  The largest of
+    these counts over all later dates is the top count of a date, and the groups
+    that have reached it by then are its top groups.  Groups are rows, however many
+    there are; the one window over all rows holds one row per calendar day.
     With ``weight``, each ``ref`` row stands for that many rows (a table
     already counted per date and group).
     """
-    rows = ref.filter(F.col(date).isNotNull()).select(
-        F.col(date).alias("_d"), F.col(group).alias("_g"),
-        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_w"))
-    values = [r[0] for r in rows.select("_g").distinct().collect()]
-    counts = rows.groupBy("_d").agg(F.count(F.lit(1)).alias("_n"), *[
-        F.sum(F.when(F.col("_g").eqNullSafe(F.lit(v)), F.col("_w")).otherwise(0)).cast("bigint")
-        .alias(f"_c{i}")
-        for i, v in enumerate(values)]).drop("_n")
-    dates = counts
+    counts = ref.filter(F.col(date).isNotNull()).groupBy(F.col(date).alias("_d"), F.col(group).alias("_g")) \
+        .agg(F.sum(F.col(weight) if weight else F.lit(1)).cast("bigint").alias("_n"))
+    back = Window.partitionBy("_g").orderBy(F.col("_d").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.withColumn("_c", F.sum("_n").over(back))
+    days = reached.select("_d", "_n", "_c")
     if probes is not None:
-        extra = probes.filter(F.col(probe_date).isNotNull()).select(F.col(probe_date).alias("_d")).distinct()
-        zeros = extra.join(counts.select("_d"), "_d", "left_anti").select(
-            "_d", *[F.lit(0).cast("bigint").alias(f"_c{i}") for i in range(len(values))])
-        dates = counts.unionByName(zeros)
-    w = Window.orderBy(F.col("_d").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    later = dates.select("_d", *[
-        F.coalesce(F.sum(f"_c{i}").over(w), F.lit(0)).alias(f"_l{i}") for i in range(len(values))])
-    if not values:
-        return later.select(F.col("_d").alias(date), F.lit(0).cast("bigint").alias("later"),
-                            F.lit(0).cast("bigint").alias("top_count"),
-                            F.array().cast("array<string>").alias("top_groups"))
-    total = sum((F.col(f"_l{i}") for i in range(len(values))), F.lit(0))
-    top = F.greatest(*[F.col(f"_l{i}") for i in range(len(values))], F.lit(0))
-    pairs = F.array(*[F.struct(F.lit(v).cast("string").alias("g"), F.col(f"_l{i}").alias("n"))
-                      for i, v in enumerate(values)])
-    with_top = later.withColumn("later", total.cast("bigint")).withColumn("top_count", top.cast("bigint"))
-    return with_top.select(
+        zero = F.lit(0).cast("bigint")
+        days = days.unionByName(probes.filter(F.col(probe_date).isNotNull())
+                                .select(F.col(probe_date).alias("_d"), zero.alias("_n"), zero.alias("_c")))
+    after = Window.orderBy(F.col("_d").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    days = days.groupBy("_d").agg(F.sum("_n").alias("_n"), F.max("_c").alias("_c")).select(
+        "_d", F.coalesce(F.sum("_n").over(after), F.lit(0)).cast("bigint").alias("later"),
+        F.coalesce(F.max("_c").over(after), F.lit(0)).cast("bigint").alias("top_count"))
+    winners = reached.select(F.col("_d").alias("_at"), "_g", "_c")
+    joined = days.join(winners, (F.col("top_count") == F.col("_c")) & (F.col("_at") > F.col("_d")), "left")
+    # a missing group value is wrapped, so that it is collected too
+    groups = F.collect_list(F.when(F.col("_at").isNotNull(), F.struct(F.col("_g").cast("string").alias("g"))))
+    return joined.groupBy("_d", "later", "top_count").agg(groups.alias("_w")).select(
         F.col("_d").alias(date), "later", "top_count",
-        F.array_sort(F.transform(
-            F.filter(pairs, lambda p: (p["n"] == F.col("top_count")) & (p["n"] > 0)),
-            lambda p: p["g"])).alias("top_groups"))
+        F.array_sort(F.transform("_w", lambda w: w["g"])).alias("top_groups"))

@@ -70,10 +70,26 @@ def run_spans(df: DataFrame, by: list[str], position: str, value: Column | str,
     return flagged.withColumn(name, span).drop("_start")
 
 
-def run_lengths(df: DataFrame, by: list[str], order: list[Column], value: str) -> DataFrame:
-    """Collapse consecutive equal values to (by..., start, value, span) with a
-    0-based ``start``."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    positioned = df.withColumn("start", (F.row_number().over(w) - 1).cast("int"))
-    spans = run_spans(positioned, by, "start", value, "span")
-    return spans.filter(F.col("span").isNotNull()).select(*by, "start", value, "span")
+def number_runs(df: DataFrame, by: list[str], segment: str, order: list[str], value: str,
+                name: str = "run") -> DataFrame:
+    """Number the runs of equal neighbouring values (NULL equals NULL) within
+    each group from 1.  Rows are in ascending order of ``segment``, then of
+    ``order``; the columns in ``by`` and ``segment`` hold no NULL.
+
+    Runs are found within each segment (a year, say) and joined at the seams, for
+    which one row per segment is enough, so a large group is spread over as many
+    tasks as it has segments."""
+    inside = Window.partitionBy(*by, segment).orderBy(*order)
+    changes = (F.row_number().over(inside) > 1) & ~F.col(value).eqNullSafe(F.lag(value).over(inside))
+    marked = df.withColumn("_new", changes.cast("int"))
+    place = F.struct(*order)
+    seams = marked.groupBy(*by, segment).agg(
+        F.min_by(F.struct(value), place).alias("_first"), F.max_by(F.struct(value), place).alias("_last"),
+        F.sum("_new").alias("_inner"))
+    along = Window.partitionBy(*by).orderBy(segment)
+    seams = seams.withColumn("_opens", (~F.col("_first").eqNullSafe(F.lag("_last").over(along))).cast("int"))
+    earlier = F.sum(F.col("_inner") + F.col("_opens")).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    seams = seams.select(*by, segment, (F.coalesce(earlier, F.lit(0)) + F.col("_opens")).alias("_at_start"))
+    so_far = F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return marked.join(seams, [*by, segment]) \
+        .withColumn(name, (F.col("_at_start") + so_far).cast("bigint")).drop("_new", "_at_start")

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcat.plans import movies, stars, starplays
+from reelcat.operators.changes import add_sums, sum_deltas
+from reelcat.plans import movies, payroll, stars, starplays
 from reelcat.plans.rules import gender_counts
 from reelcat.session import materialize
 from reelcat.sources import schemas, store
@@ -62,16 +63,20 @@ def write_epoch(spark: SparkSession, folder: str, epoch: int, df: DataFrame) ->
 
 def run_feed(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
              apply: Callable[[DataFrame, int], None], files_per_batch: int = 1,
-             name: str | None = None) -> None:
+             name: str | None = None, totals: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Read ``source`` as a stream and apply every available micro-batch,
-    then stop (a run processes what has arrived; the next run resumes)."""
+    then stop (a run processes what has arrived; the next run resumes).  With
+    ``totals``, an aggregation of the stream, the state store keeps the groups
+    over all runs, and a micro-batch has those that changed."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if not store.is_folder(spark, source):
         # A single file is given as a one-file glob: a plain file path would
         # become the base path of partition discovery, which must be a folder.
         source = source[:-1] + "[" + source[-1] + "]"
     feed = reader.parquet(source)
-    writer = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint) \
+    if totals is not None:
+        feed = totals(feed)
+    writer = feed.writeStream.outputMode("append" if totals is None else "update").foreachBatch(apply).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
@@ -144,3 +149,28 @@ def apply_credit_feed(spark: SparkSession, cat: Catalog, source: str, sink: str,
 
     run_feed(spark, source, schemas.CREDIT_BATCH, f"{sink}/_checkpoint", apply)
     return epoch_parts(spark, folders["report"], REPORT_ROW)
+
+
+RAISE_TOTALS = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("total", T.DecimalType(28, 2)), T.StructField("unknown", T.BooleanType()),
+    T.StructField("deltas", T.LongType()), T.StructField("epoch", T.LongType())])
+
+
+def apply_payroll_feed(spark: SparkSession, employees: DataFrame, source: str, sink: str, now: dt.datetime) -> DataFrame:
+    """Apply hires and raises of the feed at ``source``.  Returns the new
+    employees table with the number of ``raises`` applied, over all runs so far.
+
+    Raises are summed up per id in the stream's state, whether or not the id
+    belongs to an employee yet, so a raise may come before its hire.  Hires are kept
+    as they come; their ids follow from all of them in order of seq."""
+    totals, hired = f"{sink}/raises", f"{sink}/hires"
+    run_feed(spark, source, schemas.PAYROLL_CHANGES, f"{sink}/_checkpoint_raises",
+             lambda batch, epoch: write_epoch(spark, totals, epoch, batch.withColumn("epoch", F.lit(epoch).cast("bigint"))),
+             totals=lambda feed: sum_deltas(payroll.raises(feed), "id", "amount"))
+    run_feed(spark, source, schemas.PAYROLL_CHANGES, f"{sink}/_checkpoint_hires",
+             lambda batch, epoch: write_epoch(spark, hired, epoch, batch.filter("kind = 'hire'")))
+    latest = epoch_parts(spark, totals, RAISE_TOTALS).groupBy("id").agg(
+        F.max_by(F.struct("total", "unknown", "deltas"), "epoch").alias("_t")).select("id", "_t.*")
+    new = payroll.hire_employees(employees, epoch_parts(spark, hired, schemas.PAYROLL_CHANGES), now)
+    table = employees.select(*payroll.EMPLOYEE_COLUMNS).unionByName(new.select(*payroll.EMPLOYEE_COLUMNS))
+    return add_sums(table, latest, "id", "salary", "raises")

@@ -6,9 +6,11 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import itertools
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,14 +20,19 @@ from reelcat.functions.text import (MARK_CLOSE, MARK_OPEN, format_cents, format_
 from reelcat.operators.assign import assign_least_loaded
 from reelcat.operators.filters import contains_text, like_substring
 from reelcat.operators.joins import count_later, lookup_default
-from reelcat.operators.windows import number_in_group, number_rows, run_lengths
+from reelcat.operators.windows import number_in_group, number_rows, number_runs
 from reelcat.plans.portfolio import NONE_MARK, align_list
 
 
-def test_run_lengths_collapse_consecutive_values(spark):
-    df = spark.createDataFrame([(1, i, v) for i, v in enumerate("AAABBC")], "g int, i int, v string")
-    out = run_lengths(df, ["g"], [F.col("i")], "v").orderBy("start").collect()
-    assert [(r.start, r.v, r.span) for r in out] == [(0, "A", 3), (3, "B", 2), (5, "C", 1)]
+def test_runs_go_on_over_segments(spark):
+    rng = random.Random(3)
+    rows = [(g, year, place, rng.choice(["oak", "elm", None]) if g else "oak")
+            for g in range(3) for year in range(1990, 1996) for place in range(rng.randrange(5))]
+    df = spark.createDataFrame(rows, "g int, year int, place int, v string").repartition(5)
+    found = number_runs(df, ["g"], "year", ["place"], "v").orderBy("g", "year", "place").collect()
+    want = [(*row, run) for _, group in itertools.groupby(rows, lambda r: r[0])
+            for run, (_, same) in enumerate(itertools.groupby(group, lambda r: r[3]), 1) for row in same]
+    assert [tuple(r) for r in found] == want
 
 
 def test_align_lists_pads_repeats_and_marks_empty(spark):
@@ -182,6 +189,22 @@ def test_assignment_without_bins_leaves_null(spark):
     assert [r.bin for r in got] == [None, None]
 
 
+def test_lookup_of_a_repeated_key_fails(spark):
+    df = spark.createDataFrame([(1,), (3,)], "k int")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e")], "id int, name string")
+    assert dict(lookup_default(df, dim, ("k", "id"), "name", "who").select("k", "who").collect()) == {1: "a", 3: "Unknown"}
+    with pytest.raises(Exception, match="several rows with the value 2"):
+        lookup_default(spark.createDataFrame([(2,)], "k int"), dim, ("k", "id"), "name", "who").collect()
+
+
+def test_count_later_takes_any_number_of_groups(spark):
+    ref = spark.range(20_000).selectExpr("date_add(date'1990-01-01', cast(id % 50 as int)) as d", "concat('g', id % 10007) as g")
+    rows = {r.d.isoformat(): r for r in count_later(ref, "d", "g").collect()}
+    last, before = rows["1990-02-19"], rows["1990-02-18"]
+    assert (last.later, last.top_count, last.top_groups) == (0, 0, [])
+    assert (before.later, before.top_count) == (400, 1) and len(before.top_groups) == 400
+
+
 def test_count_later_on_counted_rows_equals_raw_rows(spark):
     from reelcat.plans.rules import gender_counts
 
