@@ -42,10 +42,14 @@ LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 8
 #: Minima that near-copies of a page agree on, in at least one band of so many.
 BAND_ROWS = 16
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.DOTALL)
+#: A quote opens a value only after "=".  What has no end goes on to the end of the page.
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.DOTALL)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
+#: Deeper elements follow each other instead of lying in each other.
+MOST_NESTED = 100
+
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -175,6 +179,8 @@ def read_page(page: str) -> tuple[list[tuple[int, Element, str]], dict[str, list
                     del stack[n:]
                 elif stack[n].tag not in INLINE:
                     break
+        if len(stack) > MOST_NESTED:
+            stack.pop()
         element = describe(tag, markup[3], stack[-1])
         elements.append(element)
         if tag in RAW:

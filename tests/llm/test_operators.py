@@ -203,6 +203,19 @@ def test_an_article_element_displaces_no_longer_text(page, text):
     assert page_text.text_of(page, frozenset()).split("\n\n") == text.split("|")
 
 
+@pytest.mark.parametrize("unit", ["<p class='a>text ", '<a href="x>', "<font>deep ", "<a <a ", "<div id= ", "<!-- <p>", "</p", "<textarea>x"])
+def test_long_malformed_pages_take_time_in_proportion(unit):
+    start = time.process_time()
+    pieces, styles = page_text.read_page("<p>First.</p>" + unit * (500_000 // len(unit)))
+    page_text.looks_of(pieces, styles)
+    assert pieces[0][2] == "First." and time.process_time() - start < 20
+
+
+def test_stray_quotes_end_with_their_tag():
+    page = """<body><p title="it's"b">One</p><p class=a"b>Two</p><p data-x = 'a > b'>Three</p></body>"""
+    assert page_text.text_of(page, frozenset()) == "One\n\nTwo\n\nThree"
+
+
 def test_site_tree_finds_boilerplate_without_names(spark):
     rng = random.Random(1)
     pages = [(i, "http://a.example/x", f"<body><div class=q>Always the same</div><div class=z>{sentence(rng, 20)}</div>") for i in range(12)]
