@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.plans import (arrivals, careers, day, execs, history, keywords, lists, masking, movies, nested, payroll, portfolio,
-                           quality, refresh, repairs, reports, search, sql_functions, starplays, stars, stats, titles)
+                           quality, refresh, repairs, reports, search, sql_functions, starplays, stars, stats,
+                           suggestions, titles)
 from reelcat.plans.search import MovieSearch
 from reelcat.session import materialize, temporary_results, work_folder
 from reelcat.sources import jdbc, schemas, snapshot, store
@@ -542,6 +543,12 @@ def title_series(spark: SparkSession, folder: str) -> DataFrame:
     return titles.title_series(load_catalog(spark, folder).movie)
 
 
+def suggest_star_names(spark: SparkSession, folder: str) -> DataFrame:
+    """For every credited name that is no known star, the stars with almost that name."""
+    cat = load_catalog(spark, folder)
+    return suggestions.suggest_star_names(cat.starsin, read_batch(spark, folder, "credit_batch"), cat.moviestar)
+
+
 # --------------------------------------------------------------- careers --
 
 def star_studio_spells(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Chains of shared movies, titles within titles and masked names, against plain
-versions.  All names are made up."""
+"""Chains of shared movies, titles within titles, masked names and suggested names,
+against plain versions.  All names are made up."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ import re
 from pyspark.sql import functions as F
 
 from reelcat.functions.text import col_of
-from reelcat.plans import careers, masking, titles
+from reelcat.plans import careers, masking, suggestions, titles
 from reelcat.sources.catalog import load_catalog
-from tests.catalogs import catalog
+from tests.catalogs import NOW, catalog, frame
 from tests.compare import spark_rows
 
 
@@ -79,3 +79,29 @@ def test_masked_names_are_distinct_even_if_drawn_twice(spark, small):
     assert full.filter(~F.col("masked").rlike("^[A-Z0-9]{5} [A-Za-z]{10}$")).isEmpty()
     assert copy.movieexec.filter(~F.col("address").rlike("^[A-Z0-9]{5} [A-Za-z]{10}$")).isEmpty()
     assert copy.movieexec.filter("address is null").count() == cat.movieexec.filter("address is null").count()
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_no_similar_star_is_missed(spark):
+    rng = random.Random(9)
+    stars = list({"".join(rng.choices("abé김", k=rng.randrange(7))) for _ in range(150)} | {"Ann Lee", "ANN LEE"})
+    credited = ["".join(rng.choices("abé김 ", k=rng.randrange(8))) for _ in range(200)] + [" ann leé", "Nobody At All", "Nobody At All"]
+    batch = [(i % 30, "T", 1990, credited[i % 30], NOW) for i in range(40)]  # ten rows come twice
+    found = suggestions.suggest_star_names(
+        spark.createDataFrame([("T", 1990, n) for n in credited], "movietitle string, movieyear int, starname string"),
+        frame(spark, "credit_batch", batch), spark.createDataFrame([(s,) for s in stars], "name string"))
+    counts = collections.Counter(credited + credited[:30])
+    want = set()
+    for name in counts.keys() - set(stars):
+        near = sorted((d, s) for s in stars if (d := edits(name.strip().lower(), s.strip().lower())) <= 2)
+        want |= {(name, s, d, i, counts[name]) for i, (d, s) in enumerate(near, 1)} or {(name, None, None, None, counts[name])}
+    rows = [tuple(r) for r in found.collect()]
+    assert set(rows) == want and len(rows) == len(want)
