@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -87,12 +87,45 @@ def exists_flag(df: DataFrame, other: DataFrame, pairs: list[tuple[str, str]], n
         .drop("_hit", *[f"_ek{i}" for i in range(len(pairs))])
 
 
+#: Up to so many keywords, each text is compared with all of them.
+FEW_KEYWORDS = 100
+#: Letters of the groups by which texts meet a longer list of keywords.
+GROUP_LETTERS = 3
+
+
+def letter_groups(text: Column, size: int) -> Column:
+    """The distinct groups of ``size`` neighbouring characters in a text."""
+    starts = F.filter(F.sequence(F.lit(0), F.char_length(text) - size + 1), lambda i: i > 0)
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, F.lit(size))))
+
+
 def join_keywords(df: DataFrame, text: str, keywords: DataFrame, keyword: str) -> DataFrame:
     """Theta join of rows to a keyword list: a row matches each keyword its
-    lower-cased text contains literally.  The keyword list is a parameter of
-    bounded size, so it is broadcast and the table is only streamed."""
-    cond = F.instr(F.lower(df[text]), F.lower(keywords[keyword])) > 0
-    return df.join(F.broadcast(keywords), cond, "inner")
+    lower-cased text contains literally.  A short list, which is counted, is
+    broadcast and the table only streamed.  Otherwise a keyword meets only the texts
+    that have its rarest group of letters, and is then looked for in them."""
+    found = F.instr(F.lower(df[text]), F.lower(keywords[keyword])) > 0
+    if keywords.limit(FEW_KEYWORDS + 1).count() <= FEW_KEYWORDS:
+        return df.join(F.broadcast(keywords), found, "inner")
+
+    listed = keywords.filter(F.col(keyword).isNotNull()).withColumn("_size", F.least(F.char_length(F.lower(keyword)), F.lit(GROUP_LETTERS)))
+    sizes = [r[0] for r in listed.select("_size").distinct().collect()]  # at most four
+    parts = [df.join(keywords.limit(0), found, "inner")]  # the columns, if there is no keyword at all
+    for size in sizes:
+        words = listed.filter(F.col("_size") == size).drop("_size")
+        if size == 0:  # every text contains the empty keyword
+            parts.append(df.filter(F.col(text).isNotNull()).withColumn("_all", F.lit(0)).join(words.withColumn("_all", F.lit(0)), "_all").drop("_all"))
+            continue
+        texts = df.withColumn("_group", F.explode(letter_groups(F.lower(text), size)))
+        common = texts.groupBy("_group").agg(F.count(F.lit(1)).alias("_texts"))
+        lower = F.lower(F.col(keyword))
+        rarest = words.select(lower.alias("_word")).distinct() \
+            .select("_word", F.explode(letter_groups(F.col("_word"), size)).alias("_group")).join(common, "_group", "left") \
+            .groupBy("_word").agg(F.min(F.struct(F.coalesce("_texts", F.lit(0)).alias("n"), "_group")).alias("_r")) \
+            .select("_word", F.col("_r._group").alias("_group"))
+        met = texts.join(words.join(rarest, lower == F.col("_word")), "_group")
+        parts.append(met.filter(F.instr(F.lower(text), F.col("_word")) > 0).drop("_group", "_word"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def count_later(ref: DataFrame, date: str, group: str, probes: DataFrame | None = None,

@@ -19,7 +19,7 @@ from reelcat.functions.text import (MARK_CLOSE, MARK_OPEN, format_cents, format_
                                     movie_key, movie_key_title, movie_key_year)
 from reelcat.operators.assign import assign_least_loaded
 from reelcat.operators.filters import contains_text, like_substring
-from reelcat.operators.joins import count_later, lookup_default
+from reelcat.operators.joins import count_later, join_keywords, lookup_default
 from reelcat.operators.windows import number_in_group, number_rows, number_runs
 from reelcat.plans.portfolio import NONE_MARK, align_list
 
@@ -189,6 +189,16 @@ def test_assignment_without_bins_leaves_null(spark):
     assert [r.bin for r in got] == [None, None]
 
 
+def test_a_long_keyword_list_finds_what_a_short_one_does(spark):
+    rng = random.Random(4)
+    texts = [(i, "".join(rng.choices("abcA é%_", k=rng.randrange(12)))) for i in range(200)] + [(900, None)]
+    words = [(i, "".join(rng.choices("abcB é%_", k=rng.randrange(5)))) for i in range(150)] + [(900, None)]
+    df, keywords = spark.createDataFrame(texts, "id int, address string"), spark.createDataFrame(words, "no int, word string")
+    found = Counter(tuple(r) for r in join_keywords(df, "address", keywords, "word").select("id", "no").collect())
+    assert found == Counter((i, n) for i, t in texts for n, w in words if None not in (t, w) and w.lower() in t.lower())
+    assert join_keywords(df, "address", keywords, "word").columns == ["id", "address", "no", "word"]
+
+
 def test_lookup_of_a_repeated_key_fails(spark):
     df = spark.createDataFrame([(1,), (3,)], "k int")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e")], "id int, name string")
