@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcat.plans import (arrivals, careers, day, execs, history, keywords, lists, masking, movies, nested, payroll, portfolio,
                            quality, refresh, repairs, reports, search, sql_functions, starplays, stars, stats,
-                           suggestions, titles)
+                           suggestions, title_index, titles)
 from reelcat.plans.search import MovieSearch
 from reelcat.session import materialize, temporary_results, work_folder
 from reelcat.sources import jdbc, schemas, snapshot, store
@@ -84,6 +84,15 @@ def search_title_substring(spark: SparkSession, folder: str, title: str = " ER_
     return search.search_movies(load_catalog(spark, folder), MovieSearch(title=title))
 
 
+def search_indexed_titles(spark: SparkSession, folder: str, title: str = " ER_ ") -> DataFrame:
+    """What ``search_title_substring`` finds, read from a stored index of titles by
+    letter groups.  The index is made by the first search after the movies change."""
+    cat = load_catalog(spark, folder)
+    index = _run_out(spark, "title_index", [cat.movie])
+    title_index.write_title_index(cat.movie, index)
+    return search.search_movies(cat, MovieSearch(title=title), index)
+
+
 def search_title_case_sensitive(spark: SparkSession, folder: str, title: str = "Star") -> DataFrame:
     """Linked movies whose title contains a text with case significant, the first match
     highlighted."""

@@ -1,7 +1,7 @@
 """Row numbering and run lengths.
 
-An unpartitioned window runs in a single task, so rows are numbered through
-range partitions instead: they are put in order once, saved, counted per
+An unpartitioned window runs in a single task, so it serves only where the
+caller knows that there are few rows.  Others are numbered through range partitions: they are put in order once, saved, counted per
 partition, and every partition's rows are offset by the sizes of those before it.
 """
 
@@ -16,11 +16,17 @@ from reelcat.session import materialize
 #: Bits below the partition number in Spark's increasing row ids.
 LOCAL_BITS = 33
 
+#: Rows that one task may put in order.
+TASK_ROWS = 1_000_000
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+
+def number_rows(df: DataFrame, order: list[Column], name: str = "position", at_most: int | None = None) -> DataFrame:
     """Add a global 1-based position in ``order`` (which should end in a
     unique key).  The query behind ``df`` runs now and its rows are saved, so
-    neither counting nor reading them runs it again."""
+    neither counting nor reading them runs it again.  If ``df`` is known to have
+    ``at_most`` so many rows, and one task can sort them, nothing is saved."""
+    if at_most is not None and at_most <= TASK_ROWS:
+        return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     placed = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order)
                          .withColumn("_id", F.monotonically_increasing_id())) \
         .withColumn("_part", F.shiftright("_id", LOCAL_BITS))

@@ -55,7 +55,7 @@ def movie_cast_report(cat: Catalog) -> DataFrame:
     report = with_names.select("title", "year", "length", "producer", "boss", "actor_cnt",
                                actors.alias("actors"))
     order = [F.col("year").asc(), F.col("length").asc_nulls_last(), F.col("title").asc()]
-    ranked = number_rows(report, order)
+    ranked = number_rows(report, order, at_most=cat.movie.count())
     return ranked.select("position", "title", "year", "length", "producer", "boss",
                          "actor_cnt", "actors").orderBy("position")
 
@@ -91,7 +91,7 @@ def studio_movie_counts(cat: Catalog) -> DataFrame:
     studios = cat.studio.select("name")
     counts = group_count(cat.movie.filter(F.col("studioname").isNotNull()), ["studioname"])
     joined = studios.join(counts, studios["name"] == counts["studioname"]).select("name", "cnt")
-    ranked = number_rows(joined, [F.col("name")])
+    ranked = number_rows(joined, [F.col("name")], at_most=cat.studio.count())
     return ranked.select("position", "name", "cnt").orderBy("position")
 
 
@@ -145,7 +145,7 @@ def produced_movies(cat: Catalog, studio_name: str) -> DataFrame:
 
 def studio_movies(cat: Catalog, studio_name: str) -> DataFrame:
     """``produced_movies`` ordered by year then title."""
-    ranked = number_rows(produced_movies(cat, studio_name), [F.col("year"), F.col("title")])
+    ranked = number_rows(produced_movies(cat, studio_name), [F.col("year"), F.col("title")], at_most=cat.movie.count())
     return ranked.select("position", "title", "year", "length", "producer").orderBy("position")
 
 

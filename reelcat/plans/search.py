@@ -11,6 +11,7 @@ from reelcat.functions.text import highlight, movie_key
 from reelcat.operators.filters import (all_of, born_after, contains_text, equals_text, in_range,
                                        is_absent, like_substring, optional_criteria)
 from reelcat.operators.windows import number_rows
+from reelcat.plans.title_index import movies_like
 from reelcat.sources.catalog import Catalog
 
 
@@ -50,11 +51,18 @@ def young_cast_movies(cat: Catalog, birth_year: int, gender: str | None) -> Data
         .select("movietitle", "movieyear")
 
 
-def search_movies(cat: Catalog, search: MovieSearch) -> DataFrame:
+def search_movies(cat: Catalog, search: MovieSearch, index: str | None = None) -> DataFrame:
     """Movies meeting every given criterion, ordered by title and year, with
-    substring matches highlighted in ``title_marked``."""
-    movies = linked_candidates(cat)
+    substring matches highlighted in ``title_marked``.  With the folder of a
+    title ``index`` of the movies, a title search reads only what is listed there
+    under the text's rarest letters."""
     text = search.title.strip() if search.title is not None else None
+    listed = None if index is None or is_absent(text) else movies_like(cat.studio.sparkSession, index, text)
+    if listed is None:
+        n_movies = cat.movie.count()
+    else:
+        cat, n_movies = cat.with_tables(movie=listed[0]), listed[1]
+    movies = linked_candidates(cat)
     conds = []
     if not is_absent(text):
         if search.mode == "exact":
@@ -71,7 +79,7 @@ def search_movies(cat: Catalog, search: MovieSearch) -> DataFrame:
     marked = highlight("title", text, search.case_sensitive) \
         if not is_absent(text) and search.mode == "substring" else F.col("title")
     out = found.withColumn("title_marked", marked)
-    ranked = number_rows(out, [F.col("title"), F.col("year")], "position")
+    ranked = number_rows(out, [F.col("title"), F.col("year")], at_most=n_movies)
     return ranked.select("position", "title", "year", "length", "president", "studioname",
                          "address", "title_marked").orderBy("position")
 
@@ -152,7 +160,7 @@ def browse_movies(cat: Catalog, title: str | None = None, year: int | None = Non
     joined = movies.join(producer, movies["producerno"] == producer["certno"], "left")
     out = joined.select("title", "year", "length", "studioname", "name",
                         movie_key("title", "year").alias("movie_key"))
-    ranked = number_rows(out, [F.col("title"), F.col("year")], "position")
+    ranked = number_rows(out, [F.col("title"), F.col("year")], at_most=cat.movie.count())
     return ranked.select("position", "title", "year", "length", "studioname", "name",
                          "movie_key").orderBy("position")
 
