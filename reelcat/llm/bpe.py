@@ -154,7 +154,7 @@ class Vocabulary(dict):
     def __missing__(self, piece: str) -> bytes:
         ids = self.merge(piece.encode("utf-8", "surrogatepass"))
         if len(self) >= CACHED_PIECES:
-            self.clear()
+            tables.forget_oldest(self)
         self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +26,18 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.
             yield batch.slice(start, rows)
 
 
+def forget_oldest(cache: dict) -> None:
+    """Remove the older half of a cache's entries."""
+    for key in list(itertools.islice(cache, len(cache) // 2)):
+        del cache[key]
+
+
+def gathered(items: Iterator, size: int = 10_000) -> Iterator[list]:
+    """Lists of up to ``size`` consecutive items."""
+    while some := list(itertools.islice(items, size)):
+        yield some
+
+
 def texts(batch: pa.RecordBatch, name: str = "text") -> list[str]:
     """A text column as strings, NULL as the empty string."""
     return [x or "" for x in batch.column(name).to_pylist()]

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelcat.llm import (bpe, chat, components, decontamination, fingerprints, language, near_duplicates, page_text,
-                         personal_data, repeats, sharding)
+                         personal_data, repeats, sharding, tables)
 
 SCHEMA = "doc_id long, text string, lang string, size string, anchor string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "tu", "re", "so") for b in ("n", "rt", "la", "vo", "xi", "pe", "dum")]
@@ -90,6 +90,29 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert in_order(near_duplicates.find_groups(docs).collect()) == whole
 
 
+def test_large_buckets_are_compared_in_blocks(docs, monkeypatch):
+    whole = in_order(near_duplicates.find_groups(docs).collect())
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", 2)
+    assert in_order(near_duplicates.find_groups(docs).collect()) == whole
+
+
+def test_a_shared_template_ties_no_documents_together(spark):
+    """Texts of a common template and words of their own, and near-copies of two of them."""
+    template = sentence(random.Random(0), 160)
+    rows = [(i, f"{template} {' '.join(f'w{i}x{k}' for k in range(120))}") for i in range(2000)]
+    rows += [(5000, rows[7][1] + " end"), (5001, rows[8][1] + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    signed = near_duplicates.sign(docs, 5).where("n_shingles > 0")
+    assert {(min(r), max(r)) for r in near_duplicates.find_candidates(signed).collect()} == {(7, 5000), (8, 5001)}
+    assert {(r.doc_id, r.component_id) for r in near_duplicates.find_groups(docs).collect() if not r.kept} == {(5000, 7), (5001, 8)}
+
+
+def test_a_full_cache_forgets_its_oldest_entries():
+    cache = {i: i for i in range(10)}
+    tables.forget_oldest(cache)
+    assert list(cache) == [5, 6, 7, 8, 9]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
