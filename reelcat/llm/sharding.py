@@ -5,7 +5,8 @@ together.  A sample of the keys, weighted by size, gives quantile boundaries
 that cut this order into ranges; a text that fills several ranges by itself is
 cut by ``doc_id`` there.  Each range's true size is then summed up, overfull
 ranges are divided further, and running sums give every document its place in
-the whole order, which is cut into shards of equal bytes.
+the whole order, which is cut into shards of equal bytes.  A text with more rows
+than a task sorts, such as an empty one, has parts of its own, divided by ``doc_id``.
 
 Equal texts stay in one shard unless together they exceed a hundredth of it.
 A NULL text has no bytes.  Rows may repeat; each gets a slot of its own.
@@ -72,25 +73,37 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     parts = [math.ceil(counts.get(i, 0) / TASK_ROWS) or 1 for i in range(len(bounds) + 1)]
     spread = F.when(F.col("range").isin(*cut_by_id), F.col("doc_id")) if cut_by_id else F.lit(None)
     divided = F.array(*map(F.lit, parts))[F.col("range")]
-    rows = rows.withColumn("part", F.pmod(F.xxhash64("key", spread), divided).cast("int"))
-
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
-    offsets = offsets.select("range", "part", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
+    crowded = [i for i, n in enumerate(parts) if n > 1]
+    frequent = materialize(rows.where(F.col("range").isin(crowded)).groupBy("range", "key").count().where(F.col("count") > TASK_ROWS)
+                           .select("range", "key", F.ceil(F.col("count") / TASK_ROWS).cast("int").alias("pieces"))) if crowded else None
+    rows = (rows.withColumn("pieces", F.lit(None).cast("int")) if frequent is None
+            else rows.join(tables.sized_broadcast(frequent), ["range", "key"], "left"))
+    alone = F.col("pieces").isNotNull()
+    rows = rows.withColumns({"own": F.when(alone, F.col("key")).otherwise(0),  # the text that has this part to itself
+                             "part": F.when(alone, F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
+                             .otherwise(F.pmod(F.xxhash64("key", spread), divided)).cast("int")})
+
+    before = Window.orderBy("range", "own", "part").rowsBetween(Window.unboundedPreceding, -1)
+    text_parts = Window.partitionBy("range", "own")
+    offsets = rows.groupBy("range", "own", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    offsets = offsets.select("range", "own", "part", "bytes", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("bytes_before"),
                              F.coalesce(F.sum("n").over(before), F.lit(0)).alias("rows_before"))
-    ordered = Window.partitionBy("range", "part").orderBy("key", "doc_id")
+    offsets = offsets.withColumns({"own_start": F.min("bytes_before").over(text_parts), "own_size": F.sum("bytes").over(text_parts)})
+    ordered = Window.partitionBy("range", "own", "part").orderBy("key", "doc_id")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    group = Window.partitionBy("range", "part", "key")
+    group = Window.partitionBy("range", "own", "part", "key")
     placed = (rows.withColumns({"end": F.sum("size").over(running), "number": F.row_number().over(ordered)})
               .withColumns({"group_start": F.min(F.col("end") - F.col("size")).over(group),
                             "group_size": F.sum("size").over(group)})
-              .join(tables.sized_broadcast(offsets), ["range", "part"]))
+              .join(tables.sized_broadcast(offsets.drop("bytes")), ["range", "own", "part"])
+              .withColumns({"group_start": F.when(alone, F.col("own_start")).otherwise(F.col("bytes_before") + F.col("group_start")),
+                            "group_size": F.when(alone, F.col("own_size")).otherwise(F.col("group_size"))}))
     # what is kept together goes where its middle lies
     middle = F.when(F.col("group_size") * 100 * shards <= total, F.col("group_start") + F.col("group_size") / 2).otherwise(
-        F.col("end") - F.col("size") / 2)
+        F.col("bytes_before") + F.col("end") - F.col("size") / 2)
     placed = materialize(placed.select(
         "doc_id", "size", "text_crc32", (F.col("rows_before") + F.col("number")).alias("number"),
-        F.floor((F.col("bytes_before") + middle) * shards / F.lit(total)).cast("int").alias("shard")))
+        F.floor(middle * shards / F.lit(total)).cast("int").alias("shard")))
     firsts = placed.groupBy("shard").agg(F.min("number").alias("first"))  # one row a shard
     return placed.join(F.broadcast(firsts), "shard").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("number") - F.col("first")).alias("slot"))

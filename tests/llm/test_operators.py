@@ -188,6 +188,33 @@ def test_shards_are_even_and_slots_gapless(docs):
     assert all(sorted(r.slot for r in s) == list(range(len(s))) for s in by_shard.values())
 
 
+@pytest.mark.parametrize("length, together", [(0, True), (40, False)])
+def test_a_frequent_text_is_spread_over_tasks(spark, monkeypatch, length, together):
+    """Many copies of a text, few or many bytes in all, among texts of their own."""
+    monkeypatch.setattr(sharding, "TASK_ROWS", 100)
+    texts = ["x" * length] * 1500 + [sentence(random.Random(i), 600) * 6 for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    sizes = []
+    real = sharding.materialize
+    monkeypatch.setattr(sharding, "materialize", lambda df: sizes.append(
+        [len(part) for part in df.select(df.columns[0]).rdd.glom().collect()]) or real(df))
+    with_aqe = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that its joined partitions don't hide how rows are dealt
+    try:
+        found = sharding.shard_documents(docs, 4).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", with_aqe)
+    assert max(sizes[-1]) < 700  # of 1,800 rows in 8 partitions
+    assert sorted(r.doc_id for r in found) == list(range(1800))
+    total = sum(r.size for r in found)
+    for shard in range(4):
+        rows = [r for r in found if r.shard == shard]
+        assert sorted(r.slot for r in rows) == list(range(len(rows)))
+        assert abs(sum(r.size for r in rows) - total / 4) <= total / 100 + max(r.size for r in found)
+    if together:  # they are less than a hundredth of a shard
+        assert 1500 * (length + 8) * 400 <= total and len({r.shard for r in found if r.doc_id < 1500}) == 1
+
+
 def test_chat_turns_come_back_exactly(spark):
     rng = random.Random(2)
     parts = ["### User:", "### Assistant:", "</turn>", "\\", "\n", " ", "word", "### x"]
