@@ -5,7 +5,8 @@ shingles.  A document can hold a window only if it has all of its shingles, so
 it is enough to look where its rarest one occurs: the prefix of length one in
 the order of rarity.  The shingle's place in the window gives the place that the
 window would have in the document; places that don't fit into it are dropped,
-and the words there are compared.
+and the words there are compared.  Until then only ids, hashes and places are
+joined, never texts.
 
 Words are runs of digits, letters a to z (A to Z count as these) and characters
 beyond ASCII.  An item of fewer words than a window is one window; items without
@@ -48,40 +49,42 @@ def windows_of(items: DataFrame, window: int) -> DataFrame:
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     """Every place where a document holds a window of an item: ``doc_id``,
-    ``text_key``, ``start`` (of the words, from 1), ``length`` and ``item_ids``."""
-    found = materialize(windows_of(items, window)).withColumn("length", F.size("window"))
+    ``text_key``, ``start`` (of the words, from 1), ``length`` and ``item_ids``.
+    A place may come more than once."""
+    known = materialize(windows_of(items, window))
     # shingles of short windows are the windows themselves
-    sizes = sorted({min(SHINGLE, r.length) for r in found.select("length").distinct().collect()})
-    of_size = F.least(F.col("length"), F.lit(SHINGLE))
-    shingles = found.select("*", F.posexplode(F.transform(
-        F.sequence(F.lit(1), F.col("length") - of_size + 1), lambda i: F.xxhash64(F.slice("window", i, of_size)))).alias("offset", "shingle"))
-    known = tables.sized_broadcast(shingles.select("shingle").distinct())
-
-    # where documents have any of the shingles, with the words around
-    tokens = docs.select("doc_id", tables.text_key().alias("text_key"), words().alias("words"))
-    around = F.slice("words", F.greatest(F.col("at") - (window - 1), F.lit(1)), 2 * window)
-    def places(n: int) -> DataFrame:
-        hashes = let(F.col("words"), lambda w: runs(w, n, lambda i: F.xxhash64(F.slice(w, i, n))))
-        return (tokens.where(F.size("words") >= n)
-                .select("doc_id", "text_key", "words", F.posexplode(hashes).alias("place", "shingle"))
-                .withColumn("at", F.col("place") + 1).join(known, "shingle")
-                .select("doc_id", "text_key", "shingle", "at", F.size("words").alias("n_words"), around.alias("around")))
-
-    seen = [places(n) for n in sizes]
-    if not seen:
+    sizes = sorted({min(SHINGLE, r.length) for r in known.select(F.size("window").alias("length")).distinct().collect()})
+    if not sizes:
         return docs.sparkSession.createDataFrame([], "doc_id long, text_key long, start int, length int, item_ids array<string>")
-    seen = materialize(reduce(DataFrame.union, seen))
+    length = F.size("window")
+    of_size = F.least(length, F.lit(SHINGLE))
+    shingles = known.select("window", F.posexplode(F.transform(
+        F.sequence(F.lit(1), length - of_size + 1), lambda i: F.xxhash64(F.slice("window", i, of_size)))).alias("offset", "shingle"))
+    wanted = tables.sized_broadcast(shingles.select("shingle").distinct())
+
+    # the order of rarity: where documents have the items' shingles, without any text
+    docs = docs.select("doc_id", tables.text_key().alias("text_key"), "text")
 
+    def places(n: int) -> DataFrame:
+        hashes = let(words(), lambda w: runs(w, n, lambda i: F.xxhash64(F.slice(w, i, n))))
+        return docs.select("doc_id", "text_key", F.posexplode(hashes).alias("place", "shingle")).join(wanted, "shingle")
+
+    seen = materialize(reduce(DataFrame.union, map(places, sizes)))
     counts = seen.groupBy("shingle").count()
-    rarest = (shingles.join(counts, "shingle", "left").groupBy("window", "length", "item_ids")
+    rarest = (shingles.join(counts, "shingle", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")).alias("rarest"))
-              .where("rarest.count > 0").select("window", "length", "item_ids", "rarest.shingle", "rarest.offset"))
-    start = F.col("at") - F.col("offset")
-    first = F.greatest(F.col("at") - (window - 1), F.lit(1))  # of the words around
-    return (seen.join(tables.sized_broadcast(rarest), "shingle").withColumn("start", start)
-            .where((F.col("start") >= 1) & (F.col("start") + F.col("length") - 1 <= F.col("n_words")))
-            .where(F.slice("around", F.col("start") - first + 1, F.col("length")) == F.col("window"))
-            .select("doc_id", "text_key", "start", "length", "item_ids"))
+              .where("rarest.count > 0").select("rarest.shingle", "rarest.offset", length.alias("length")).distinct())
+
+    # where windows would begin, and the words that are there
+    spots = materialize(seen.join(tables.sized_broadcast(rarest), "shingle").where("place >= offset")
+                        .groupBy(F.col("doc_id").alias("spot_id"), F.col("text_key").alias("spot_key"))
+                        .agg(F.collect_set(F.struct((F.col("place") - F.col("offset") + 1).alias("start"), "length")).alias("spots")))
+    there = let(words(), lambda w: F.transform(
+        F.filter("spots", lambda s: s["start"] + s["length"] - 1 <= F.size(w)),
+        lambda s: F.struct(s["start"].alias("start"), F.slice(w, s["start"], s["length"]).alias("window"))))
+    return (docs.join(tables.sized_broadcast(spots), F.col("doc_id").eqNullSafe(F.col("spot_id")) & (F.col("text_key") == F.col("spot_key")))
+            .select("doc_id", "text_key", F.inline(there)).join(tables.sized_broadcast(known), "window")
+            .select("doc_id", "text_key", "start", length.alias("length"), "item_ids"))
 
 
 def with_fresh(hits: DataFrame) -> DataFrame:
@@ -112,8 +115,9 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     """The documents that hold no window of any item.  Items shorter than a window
     may be common phrases: they count only if passages of items make up half of
     the document's words."""
-    hits = (with_fresh(find_passages(docs, items, window)).groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
-            .agg(F.max("length").alias("hit_length"), F.sum("fresh").alias("n_hit")))
+    hits = materialize(with_fresh(find_passages(docs, items, window))
+                       .groupBy(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+                       .agg(F.max("length").alias("hit_length"), F.sum("fresh").alias("n_hit")))
     enough = (hits["hit_length"] >= window) | (2 * hits["n_hit"] >= F.size(words()))
     return docs.join(tables.sized_broadcast(hits), F.col("doc_id").eqNullSafe(hits["hit_id"])
                      & (tables.text_key() == hits["hit_key"]) & enough, "left_anti")

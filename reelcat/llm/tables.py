@@ -49,12 +49,15 @@ def with_columns(batch: pa.RecordBatch, keep: list[str], schema: pa.Schema, **ne
     return pa.RecordBatch.from_arrays(arrays, names=[*keep, *new]).select(schema.names)
 
 
-def small_enough(df: DataFrame, rows: int) -> bool:
-    """Whether a table has at most so many rows; reads no more than needed."""
-    return df.limit(rows + 1).count() <= rows
-
-
-def sized_broadcast(df: DataFrame, rows: int = 500_000) -> DataFrame:
-    """Mark a narrow table for broadcast if it is counted to be small; a larger
-    one is left to a shuffled join."""
-    return F.broadcast(df) if small_enough(df, rows) else df
+def small_enough(df: DataFrame, rows: int, size: int) -> bool:
+    """Whether a table has at most so many rows and bytes; a row is measured as
+    JSON.  Reads no more rows than needed."""
+    row = F.octet_length(F.to_json(F.struct("*"))).cast("long").alias("size")
+    found = df.select(row).limit(rows + 1).agg(F.count("*").alias("rows"), F.coalesce(F.sum("size"), F.lit(0)).alias("size")).first()
+    return found["rows"] <= rows and found["size"] <= size
+
+
+def sized_broadcast(df: DataFrame, rows: int = 500_000, size: int = 32 << 20) -> DataFrame:
+    """Mark a table for broadcast if it is measured to be small; a larger one is
+    left to a shuffled join."""
+    return F.broadcast(df) if small_enough(df, rows, size) else df

@@ -113,6 +113,14 @@ def test_a_full_cache_forgets_its_oldest_entries():
     assert list(cache) == [5, 6, 7, 8, 9]
 
 
+def test_small_tables_have_few_rows_and_bytes(spark):
+    table = spark.createDataFrame([(1, "a" * 500), (2, None), (None, None)], "n long, text string")
+    assert tables.small_enough(table, 3, 1_000)
+    assert not tables.small_enough(table, 2, 1_000)
+    assert not tables.small_enough(table, 3, 400)
+    assert tables.small_enough(table.where("n > 2"), 0, 0)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i + 1, i) for i in range(1, 40)] + [(100, i) for i in range(101, 160)] + [(5, 5)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -128,7 +136,9 @@ def test_short_items_need_a_share_of_the_document(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, items).collect()) == [0, 3]
 
 
-def test_contamination_marks_every_word_of_every_window(spark, docs):
+@pytest.mark.parametrize("small", [True, False])
+def test_contamination_marks_every_word_of_every_window(spark, docs, monkeypatch, small):
+    monkeypatch.setattr(tables, "small_enough", lambda *_: small)
     by_id = {r[0]: r[1] for r in made_texts()}
     items = [(1, by_id[62]), (2, "Lort, one TWO"), (3, "two"), (4, None), (5, "..."), (1, by_id[2])]
     table = spark.createDataFrame(items, "item_id long, text string")
