@@ -105,3 +105,12 @@ def test_no_similar_star_is_missed(spark):
         want |= {(name, s, d, i, counts[name]) for i, (d, s) in enumerate(near, 1)} or {(name, None, None, None, counts[name])}
     rows = [tuple(r) for r in found.collect()]
     assert set(rows) == want and len(rows) == len(want)
+
+
+def test_shortened_names_are_never_sent_to_one_place(spark):
+    star = spark.createDataFrame([("Ann Lee",)], "name string")
+    found = suggestions.suggest_star_names(
+        spark.createDataFrame([("T", 1990, "Ann Leo")], "movietitle string, movieyear int, starname string"),
+        frame(spark, "credit_batch", []), star)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [_form" in plan  # however small the table of names is
