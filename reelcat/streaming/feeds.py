@@ -61,14 +61,19 @@ def write_epoch(spark: SparkSession, folder: str, epoch: int, df: DataFrame) ->
     store.write_once(spark, f"{folder}/e{epoch:012d}", lambda: df)
 
 
+#: A micro-batch takes so many bytes of files, one file at least.  Every micro-batch has
+#: a cost of its own, so a feed of many small files is read in few of them.
+BATCH_BYTES = 1 << 30
+
+
 def run_feed(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
-             apply: Callable[[DataFrame, int], None], files_per_batch: int = 1,
+             apply: Callable[[DataFrame, int], None], bytes_per_batch: int = BATCH_BYTES,
              name: str | None = None, totals: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Read ``source`` as a stream and apply every available micro-batch,
     then stop (a run processes what has arrived; the next run resumes).  With
     ``totals``, an aggregation of the stream, the state store keeps the groups
     over all runs, and a micro-batch has those that changed."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if not store.is_folder(spark, source):
         # A single file is given as a one-file glob: a plain file path would
         # become the base path of partition discovery, which must be a folder.

@@ -116,6 +116,15 @@ def test_credit_stream_drops_redelivered_rows_across_runs(spark, small, scratch)
     assert spark_rows(streamed) == spark_rows(batch)
 
 
+def test_small_credit_files_are_read_together(spark, small, scratch):
+    paths = _split_feed(spark, f"{small}/credit_batch.parquet", f"{scratch}/feed", 4)
+    for age, path in enumerate(paths):  # the highest seqs arrived first
+        os.utime(path, (1_700_000_000 - age, 1_700_000_000 - age))
+    streamed = jobs.stream_insert_starplays(spark, small, source=f"{scratch}/feed", sink=f"{scratch}/sink")
+    assert spark_rows(streamed) == spark_rows(jobs.insert_starplays(spark, small))
+    assert os.listdir(f"{scratch}/sink/report") == [f"e{0:012d}"]
+
+
 def test_credit_stream_stopped_within_an_epoch_loses_and_repeats_nothing(spark, small, scratch, monkeypatch):
     sink = f"{scratch}/stopped_sink"
     write = feeds.write_epoch
