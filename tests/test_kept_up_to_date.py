@@ -121,6 +121,13 @@ def test_payroll_stream_over_runs_equals_the_batch(spark, small, scratch):
     assert spark_rows(again) == spark_rows(streamed)
 
 
+def test_small_payroll_files_are_read_together(spark, small, scratch):
+    split_feed(spark, f"{small}/payroll_changes.parquet", f"{scratch}/feed", 4)
+    streamed = jobs.stream_payroll_changes(spark, small, source=f"{scratch}/feed", sink=f"{scratch}/sink")
+    assert spark_rows(streamed.select(*payroll.EMPLOYEE_COLUMNS)) == spark_rows(jobs.apply_payroll_changes(spark, small))
+    assert os.listdir(f"{scratch}/sink/raises") == os.listdir(f"{scratch}/sink/hires") == [f"e{0:012d}"]
+
+
 def test_a_raise_waits_for_its_hire(spark, scratch):
     employees = frame(spark, "employees", [(4, "Ann", money(10), NOW)])
     employees.write.parquet(f"{scratch}/employees.parquet")
