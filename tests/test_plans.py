@@ -7,7 +7,8 @@ from __future__ import annotations
 import pytest
 
 from reelcat import jobs
-from reelcat.plans import reports
+from reelcat.operators import aggregates
+from reelcat.plans import repairs, reports
 from reelcat.sources.catalog import load_catalog
 from tests.compare import spark_rows
 
@@ -67,3 +68,9 @@ def test_zone_less_times_do_not_depend_on_the_session_zone(spark, small):
         assert run() == elsewhere
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_casts_get_more_tasks_when_there_are_more_credits(spark, small, monkeypatch):
+    monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
+    cat = load_catalog(spark, small)
+    assert f", {cat.starsin.count() // 100 + 1}), REPARTITION_BY_NUM" in plan_text(repairs.costar_pairs(cat))
