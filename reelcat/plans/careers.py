@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcat.operators.windows import number_runs
+from reelcat.plans.repairs import known_casts
 from reelcat.session import SavedSteps, materialize
 from reelcat.sources.catalog import Catalog
 
@@ -57,9 +58,8 @@ def star_separation(cat: Catalog, start: str | None = None) -> DataFrame:
     however long the chains are."""
     movie = ["movietitle", "movieyear"]
     names = cat.moviestar.select(F.col("name").alias("starname"))
-    credits = cat.starsin.select("starname", *movie).join(names, "starname", "left_semi").distinct()
     saved = SavedSteps()
-    left = saved.save(credits)
+    left = saved.save(known_casts(cat))
     first = left.agg(F.min("starname").alias("starname")) if start is None else names.filter(F.col("starname") == start)
     nobody = F.lit(None).cast("string")
     reached = materialize(first.filter("starname is not null").select(

@@ -8,7 +8,7 @@ import pytest
 
 from reelcat import jobs
 from reelcat.operators import aggregates
-from reelcat.plans import repairs, reports
+from reelcat.plans import careers, repairs, reports
 from reelcat.sources.catalog import load_catalog
 from tests.compare import spark_rows
 
@@ -74,3 +74,16 @@ def test_casts_get_more_tasks_when_there_are_more_credits(spark, small, monkeypa
     monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
     cat = load_catalog(spark, small)
     assert f", {cat.starsin.count() // 100 + 1}), REPARTITION_BY_NUM" in plan_text(repairs.costar_pairs(cat))
+
+
+def test_chains_start_from_casts_in_enough_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
+    cat, plans, save = load_catalog(spark, small), [], careers.SavedSteps.save
+
+    def seen(self, df):
+        plans.append(plan_text(df))
+        return save(self, df)
+
+    monkeypatch.setattr(careers.SavedSteps, "save", seen)
+    careers.star_separation(cat)
+    assert f", {cat.starsin.count() // 100 + 1}), REPARTITION_BY_NUM" in plans[0]
