@@ -125,6 +125,13 @@ def test_small_credit_files_are_read_together(spark, small, scratch):
     assert os.listdir(f"{scratch}/sink/report") == [f"e{0:012d}"]
 
 
+def test_small_star_files_are_read_together(spark, small, scratch):
+    _split_feed(spark, f"{small}/star_batch.parquet", f"{scratch}/feed", 4)
+    streamed = jobs.stream_insert_stars(spark, small, source=f"{scratch}/feed", sink=f"{scratch}/sink")
+    assert spark_rows(streamed) == spark_rows(jobs.insert_stars(spark, small))
+    assert os.listdir(f"{scratch}/sink/moviestar") == [f"e{0:012d}"]
+
+
 def test_credit_stream_stopped_within_an_epoch_loses_and_repeats_nothing(spark, small, scratch, monkeypatch):
     sink = f"{scratch}/stopped_sink"
     write = feeds.write_epoch
