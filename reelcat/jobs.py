@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcat.operators.aggregates import dealt_by
 from reelcat.plans import (arrivals, careers, day, execs, history, keywords, lists, masking, movies, nested, payroll, portfolio,
                            quality, refresh, repairs, reports, search, sql_functions, starplays, stars, stats,
                            suggestions, title_index, titles)
@@ -492,7 +493,7 @@ def check_cast_ages(spark: SparkSession, folder: str) -> DataFrame:
     root = _out(spark, "check_cast_ages")
     store.write_version(checked.filter("outcome = 'accepted'").select(*schemas.STARSIN.names), f"{root}/starsin")
     rejected = store.replace_table(checked.filter("outcome != 'accepted'"), f"{root}/rejected")
-    return rejected.groupBy("movietitle", "movieyear", "starname", "age").count().withColumnRenamed("count", "copies")
+    return dealt_by(rejected, rejected.count(), "movietitle", "movieyear").groupBy("movietitle", "movieyear", "starname", "age").count().withColumnRenamed("count", "copies")
 
 
 def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,3 +87,10 @@ def test_chains_start_from_casts_in_enough_tasks(spark, small, monkeypatch):
     monkeypatch.setattr(careers.SavedSteps, "save", seen)
     careers.star_separation(cat)
     assert f", {cat.starsin.count() // 100 + 1}), REPARTITION_BY_NUM" in plans[0]
+
+
+def test_broken_ages_are_counted_in_enough_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(aggregates, "TASK_ROWS", 100)
+    found = jobs.check_cast_ages(spark, small)
+    credits = found.agg({"copies": "sum"}).first()[0]
+    assert credits and f", {credits // 100 + 1}), REPARTITION_BY_NUM" in plan_text(found)
