@@ -78,10 +78,10 @@ def search_movies(cat: Catalog, search: MovieSearch, index: str | None = None) -
                            & (found["year"] == young["movieyear"]), "left_semi")
     marked = highlight("title", text, search.case_sensitive) \
         if not is_absent(text) and search.mode == "substring" else F.col("title")
-    out = found.withColumn("title_marked", marked)
-    ranked = number_rows(out, [F.col("title"), F.col("year")], at_most=n_movies)
-    return ranked.select("position", "title", "year", "length", "president", "studioname",
-                         "address", "title_marked").orderBy("position")
+    ranked = number_rows(found, [F.col("title"), F.col("year")], at_most=n_movies)
+    # marked last, so that no title is sorted and stored twice
+    return ranked.orderBy("position").select("position", "title", "year", "length", "president", "studioname",
+                                             "address", marked.alias("title_marked"))
 
 
 _SEARCH_BASE = """

@@ -94,3 +94,8 @@ def test_broken_ages_are_counted_in_enough_tasks(spark, small, monkeypatch):
     found = jobs.check_cast_ages(spark, small)
     credits = found.agg({"copies": "sum"}).first()[0]
     assert credits and f", {credits // 100 + 1}), REPARTITION_BY_NUM" in plan_text(found)
+
+
+def test_search_sorts_no_title_twice(spark, small):
+    plan = plan_text(jobs.search_star_born_after(spark, small))
+    assert plan.index("title_marked") < plan.index("Sort ") and "title_marked" not in plan[plan.index("Sort "):]
