@@ -29,6 +29,12 @@ def dealt_by(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     return df.repartition(rows // TASK_ROWS + 1, *keys)
 
 
+def frequent_values(df: DataFrame, col: str, share: float) -> list:
+    """All values that more than ``share`` of the rows have, and perhaps some rarer ones:
+    at most ``1 / share`` values, found in one pass that shuffles no rows."""
+    return df.stat.freqItems([col], share).first()[0]
+
+
 def group_count(df: DataFrame, by: list[str], name: str = "cnt", col: str | None = None,
                 min_count: int | None = None) -> DataFrame:
     """GROUP BY with count(*) or count(col), and an optional HAVING count >= n."""

@@ -76,7 +76,7 @@ def run_spans(df: DataFrame, by: list[str], position: str, value: Column | str,
     return flagged.withColumn(name, span).drop("_start")
 
 
-def number_runs(df: DataFrame, by: list[str], segment: str, order: list[str], value: str,
+def number_runs(df: DataFrame, by: list[str], segment: str | None, order: list[str], value: str,
                 name: str = "run") -> DataFrame:
     """Number the runs of equal neighbouring values (NULL equals NULL) within
     each group from 1.  Rows are in ascending order of ``segment``, then of
@@ -84,7 +84,13 @@ def number_runs(df: DataFrame, by: list[str], segment: str, order: list[str], va
 
     Runs are found within each segment (a year, say) and joined at the seams, for
     which one row per segment is enough, so a large group is spread over as many
-    tasks as it has segments."""
+    tasks as it has segments.  Without ``segment``, a group is numbered in one task and
+    rows are shuffled only once."""
+    if segment is None:
+        along = Window.partitionBy(*by).orderBy(*order)
+        opens = (F.row_number().over(along) == 1) | ~F.col(value).eqNullSafe(F.lag(value).over(along))
+        so_far = F.sum("_new").over(along.rowsBetween(Window.unboundedPreceding, 0))
+        return df.withColumn("_new", opens.cast("int")).withColumn(name, so_far.cast("bigint")).drop("_new")
     inside = Window.partitionBy(*by, segment).orderBy(*order)
     changes = (F.row_number().over(inside) > 1) & ~F.col(value).eqNullSafe(F.lag(value).over(inside))
     marked = df.withColumn("_new", changes.cast("int"))

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcat.operators.aggregates import frequent_values
 from reelcat.operators.windows import number_runs
 from reelcat.plans.repairs import known_casts
 from reelcat.session import SavedSteps, materialize
@@ -16,14 +17,28 @@ from reelcat.sources.catalog import Catalog
 #: So many steps of a search are read one by one before they are put together.
 STEPS_APART = 20
 
+#: A star with such a share of all credits is too much for one task.
+BUSY_SHARE = 0.01
+
 
 def star_studio_spells(cat: Catalog) -> DataFrame:
     """Each star's career as spells: unbroken runs of movies for the same studio
     (no studio counts as one), in order of year and title.  Credits of unknown
-    movies are left out, repeated ones count once."""
+    movies are left out, repeated ones count once.
+
+    Credits are dealt out by movie once, for both the repeated ones and the join, and then
+    by star, so that a career is put together where it is.  Only the careers of
+    the busiest stars are spread over tasks by year."""
     movie = cat.movie.select(F.col("title").alias("movietitle"), F.col("year").alias("movieyear"), "studioname")
-    made = cat.starsin.select("starname", "movietitle", "movieyear").distinct().join(movie, ["movietitle", "movieyear"])
-    spells = number_runs(made, ["starname"], "movieyear", ["movietitle"], "studioname", "spell")
+    credits = cat.starsin.select("starname", "movietitle", "movieyear").filter("starname is not null")
+    made = credits.repartition("movietitle", "movieyear").distinct().join(movie, ["movietitle", "movieyear"])
+    busy = F.col("starname").isin(frequent_values(credits, "starname", BUSY_SHARE))
+    whole = number_runs(made.filter(~busy), ["starname"], None, ["movieyear", "movietitle"], "studioname", "spell")
+    by_year = number_runs(made.filter(busy), ["starname"], "movieyear", ["movietitle"], "studioname", "spell")
+    return _sum_up(whole).unionByName(_sum_up(by_year))
+
+
+def _sum_up(spells: DataFrame) -> DataFrame:
     return spells.groupBy("starname", "spell").agg(
         F.max("studioname").alias("studioname"), F.count(F.lit(1)).alias("movies"),
         F.min("movieyear").alias("first_year"), F.max("movieyear").alias("last_year"))

@@ -33,6 +33,8 @@ def test_runs_go_on_over_segments(spark):
     want = [(*row, run) for _, group in itertools.groupby(rows, lambda r: r[0])
             for run, (_, same) in enumerate(itertools.groupby(group, lambda r: r[3]), 1) for row in same]
     assert [tuple(r) for r in found] == want
+    whole = number_runs(df, ["g"], None, ["year", "place"], "v").orderBy("g", "year", "place").collect()
+    assert [tuple(r) for r in whole] == want
 
 
 def test_align_lists_pads_repeats_and_marks_empty(spark):

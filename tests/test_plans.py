@@ -99,3 +99,15 @@ def test_broken_ages_are_counted_in_enough_tasks(spark, small, monkeypatch):
 def test_search_sorts_no_title_twice(spark, small):
     plan = plan_text(jobs.search_star_born_after(spark, small))
     assert plan.index("title_marked") < plan.index("Sort ") and "title_marked" not in plan[plan.index("Sort "):]
+
+
+def test_careers_are_put_together_where_their_credits_are(spark, small):
+    """Credits move by movie and by star; only those of the busiest stars move by year too."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(jobs.star_studio_spells(spark, small))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    most, busiest = plan.split("\n   +- ")
+    assert most.count("Exchange") == 3 and busiest.count("Exchange") > 3
